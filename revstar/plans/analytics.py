@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revstar.operators import analytics as A
 from revstar.operators import normalize as N
+from revstar.operators import stats as X
 from revstar.plans.inputs import ReviewTables
+from revstar.schemas import ATTRIBUTE_KEYS, FLAG_COLUMNS
 
 EXAMPLE_CITY = "Larkfield"
 EXAMPLE_CATEGORY = "Seafood"
@@ -297,3 +299,79 @@ SELECT user_id, sum(o) AS out_degree, sum(i) AS in_degree FROM (
 REVIEW_ROW_SLICE_SQL = """
 SELECT line_no, stars, text FROM review_raw ORDER BY line_no LIMIT 1000 OFFSET 1000
 """
+
+
+# ---------------------------------------------------------------------------
+# Statistics jobs.
+# ---------------------------------------------------------------------------
+
+GEO_COLUMNS = ["latitude", "longitude", "stars"]
+
+
+def top_jaccard_open(spark: SparkSession, source_dir: str, city: str = EXAMPLE_CITY,
+                     k: int = 5) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return X.top_jaccard(A.in_city(t.business, city), t.flags, k)
+
+
+def jaccard_all_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return X.jaccard_by_city(t.business, t.flags)
+
+
+def l1_normalize_geo(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return X.l1_normalize(t.business, GEO_COLUMNS, keep=["business_id"])
+
+
+def singular_value_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    scaled = X.l1_normalize(t.business, GEO_COLUMNS)
+    return X.singular_value_shares(scaled, [c + "_n" for c in GEO_COLUMNS])
+
+
+def singular_value_shares_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    scaled = X.l1_normalize(t.business, GEO_COLUMNS, keep=["state"])
+    return X.singular_value_shares(scaled, [c + "_n" for c in GEO_COLUMNS], ["state"])
+
+
+L1_NORMALIZE_GEO_SQL = _with("""
+SELECT business_id,
+  CASE WHEN s = 0 THEN 0.0 ELSE latitude / s END AS latitude_n,
+  CASE WHEN s = 0 THEN 0.0 ELSE longitude / s END AS longitude_n,
+  CASE WHEN s = 0 THEN 0.0 ELSE stars / s END AS stars_n
+FROM (SELECT *, abs(latitude) + abs(longitude) + abs(stars) AS s FROM business)
+""")
+
+_FLAG_SQL = ", ".join(
+    f"CASE WHEN count(*) FILTER (WHERE is_open = 1 OR f.{f}) = 0 THEN 1.0 ELSE "
+    f"count(*) FILTER (WHERE is_open = 1 AND f.{f}) / count(*) FILTER (WHERE is_open = 1 OR f.{f}) "
+    f"END AS {f}"
+    for f in FLAG_COLUMNS
+)
+
+ATTRIBUTE_FLAGS_SQL = _with(", flags AS (SELECT business_id, " + ", ".join(
+    f"coalesce(attributes['{k}'] IN ('True', 'true'), false) AS {n}"
+    for k, n in zip(ATTRIBUTE_KEYS, FLAG_COLUMNS)
+) + " FROM business) SELECT * FROM flags")
+
+_FLAGS_CTE = ATTRIBUTE_FLAGS_SQL.rsplit(" SELECT * FROM flags", 1)[0]
+
+JACCARD_ALL_CITIES_SQL = _FLAGS_CTE + f"""
+, scores AS (SELECT lower(b.city) AS city_key, {_FLAG_SQL}
+  FROM business b JOIN flags f USING (business_id) GROUP BY 1)
+UNPIVOT scores ON COLUMNS(* EXCLUDE (city_key)) INTO NAME attribute VALUE jaccard
+"""
+
+TOP_JACCARD_OPEN_SQL = _FLAGS_CTE + f"""
+, scores AS (SELECT {_FLAG_SQL}
+  FROM business b JOIN flags f USING (business_id) WHERE lower(b.city) = lower('{EXAMPLE_CITY}'))
+SELECT attribute, jaccard FROM (UNPIVOT scores ON COLUMNS(*) INTO NAME attribute VALUE jaccard)
+ORDER BY jaccard DESC, attribute LIMIT 5
+"""
+
+CITY_ATTRIBUTES_SQL = _FLAGS_CTE + f"""
+SELECT b.business_id, b.name, b.is_open, f.* EXCLUDE (business_id)
+FROM business b JOIN flags f USING (business_id) WHERE lower(b.city) = lower('{EXAMPLE_CITY}')
+"""
