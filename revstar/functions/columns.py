@@ -3,6 +3,7 @@ run inside whole-stage code generation with no Python on the executors."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,8 +74,6 @@ def fixed_decimals(c, digits: int = 8) -> Column:
 
 
 def _fixed_decimals_udf(digits: int):
-    import pandas as pd
-
     fmt = f"%.{digits}f"
 
     @F.pandas_udf("string")

@@ -1,0 +1,28 @@
+"""Size checks that guard every broadcast and every list brought to the driver."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side must hold at most this many rows (checked, not assumed).
+BROADCAST_ROW_LIMIT = 2_000_000
+# A word list brought into an expression must hold at most this many entries.
+INLINE_LIST_LIMIT = 5_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` hinted for broadcast when its row count is proven small, else unchanged
+    (the join then shuffles both sides, and AQE splits skewed partitions)."""
+    return F.broadcast(df) if row_count_at_most(df, limit) else df
+
+
+def bounded_values(df: DataFrame, column: str, limit: int = INLINE_LIST_LIMIT) -> list | None:
+    """The values of one column when there are at most ``limit`` rows, else None."""
+    rows = df.select(column).limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
