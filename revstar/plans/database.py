@@ -234,3 +234,58 @@ def export_reviews_jdbc(spark: SparkSession, source_dir: str, partitions: int =
 def read_review_database(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
     return ReviewDatabase.for_source(spark, source_dir).read(table)
 
+
+
+# ---------------------------------------------------------------------------
+# Maintenance of stored tables given their new input.
+# ---------------------------------------------------------------------------
+
+def store_review_lines(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Store raw review lines as a review table version (latest line per review)."""
+    from revstar.operators.normalize import normalize_reviews as normalize
+    storage.publish(normalize(lines), table_dir)
+    return storage.read_current(spark, table_dir)
+
+
+def upsert_review_lines(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
+    """Merge a batch of raw review lines into the stored review table by review_id (the
+    greatest line_no wins) and store the result as the next version."""
+    from revstar.operators.normalize import normalize_reviews as normalize
+    merged = MT.merge_latest(storage.read_current(spark, table_dir), normalize(lines))
+    storage.publish(merged, table_dir)
+    return storage.read_current(spark, table_dir)
+
+
+def stage_coordinate_csv(spark: SparkSession, csv_path: str, name: str = "coord_staging") -> DataFrame:
+    """Load headed coordinate CSV into a staging table typed like the business table's
+    business_id, latitude and longitude columns, skipping the header line."""
+    like = spark.createDataFrame([], "business_id string, latitude double, longitude double")
+    return files.declare_staging_table(spark, name, like, csv_path)
+
+
+def widen_stored_coordinates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rewrite the stored business table with double latitude and longitude as a new
+    version (no row or value lost); applying it again changes nothing."""
+    storage.publish(MT.widen_coordinates(storage.read_current(spark, table_dir)), table_dir)
+    return storage.read_current(spark, table_dir)
+
+
+def rename_stored_categories(spark: SparkSession, table_dir: str, corrections: DataFrame) -> DataFrame:
+    """Apply (category_id, category_name) corrections to the stored category table:
+    matched ids take the new name, nothing is inserted; stored as a new version."""
+    current = storage.read_current(spark, table_dir)
+    updated = MT.update_from(current, corrections, ["category_id"], ["category_name"])
+    storage.publish(updated, table_dir)
+    return storage.read_current(spark, table_dir)
+
+
+def relink_stored_bridge(spark: SparkSession, table_dir: str, corrections: DataFrame,
+                         quarantine_dir: str) -> DataFrame:
+    """Apply (business_id, category_id) corrections to the stored bridge, matching on
+    business_id alone; businesses with several different corrections are quarantined
+    and left unchanged.  Stored as a new version."""
+    current = storage.read_current(spark, table_dir)
+    usable, conflicting = MT.split_conflicts(corrections, ["business_id"])
+    storage.publish(conflicting, quarantine_dir)
+    storage.publish(MT.update_from(current, usable, ["business_id"], ["category_id"]), table_dir)
+    return storage.read_current(spark, table_dir)
