@@ -165,10 +165,14 @@ bridge AS (
 """
 
 
-def _with(body: str) -> str:
+def with_normalized_views(body: str) -> str:
+    """Reference SQL over the normalised views defined above."""
     return "WITH " + NORMALIZED_VIEWS_SQL + body
 
 
+_with = with_normalized_views
+
+
 CITY_REVIEW_TOTALS_SQL = _with(f"""
 SELECT r.stars, count(*) AS total_count
 FROM reviews r JOIN business b USING (business_id)

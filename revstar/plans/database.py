@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revstar.operators import analytics as A
 from revstar.operators import maintain as MT
+from revstar.plans.analytics import with_normalized_views
 from revstar.plans.inputs import ReviewTables
 from revstar.schemas import REVIEW_COLUMNS, REVIEW_TABLE
 from revstar.sources import files, jdbc, layout, storage
@@ -289,3 +290,105 @@ def relink_stored_bridge(spark: SparkSession, table_dir: str, corrections: DataF
     storage.publish(conflicting, quarantine_dir)
     storage.publish(MT.update_from(current, usable, ["business_id"], ["category_id"]), table_dir)
     return storage.read_current(spark, table_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over views named like the raw tables, used as test oracles.
+# ---------------------------------------------------------------------------
+
+_BUSINESS_COLUMNS_SQL = ("business_id, name, address, city, state, postal_code, latitude, "
+                         "longitude, stars, review_count, is_open")
+
+NORMALIZE_BUSINESS_SQL = with_normalized_views(f"SELECT {_BUSINESS_COLUMNS_SQL} FROM business")
+
+NORMALIZE_USERS_SQL = """
+SELECT user_id, name, try_strptime(member_since, '%Y-%m-%d %H:%M:%S') AS member_since
+FROM (SELECT DISTINCT ON (user_id) * FROM user_raw)
+"""
+
+NORMALIZE_REVIEWS_SQL = with_normalized_views("SELECT * FROM reviews")
+
+_PATCHED_CTE = """
+, patch AS (SELECT DISTINCT business_id, latitude, longitude FROM coord_patch),
+usable AS (SELECT * FROM patch WHERE business_id IN
+           (SELECT business_id FROM patch GROUP BY 1 HAVING count(*) = 1)),
+patched AS (
+  SELECT b.business_id, b.name, b.address, b.city, b.state, b.postal_code,
+         CASE WHEN u.business_id IS NULL THEN b.latitude ELSE u.latitude END AS latitude,
+         CASE WHEN u.business_id IS NULL THEN b.longitude ELSE u.longitude END AS longitude,
+         b.stars, b.review_count, b.is_open
+  FROM business b LEFT JOIN usable u USING (business_id))
+"""
+
+PATCH_BUSINESS_COORDINATES_SQL = with_normalized_views(_PATCHED_CTE + "SELECT * FROM patched")
+
+LOAD_REVIEW_DATABASE_SQL = with_normalized_views(_PATCHED_CTE + r"""
+, users AS (SELECT DISTINCT ON (user_id) * FROM user_raw),
+edges AS (
+  SELECT * FROM (SELECT user_id AS user1_id,
+                        regexp_replace(unnest(string_split(friends, ',')), '^\s+|\s+$', '', 'g') AS user2_id
+                 FROM users) WHERE length(user2_id) > 0 AND user2_id <> 'None')
+SELECT 'business' AS table_name, count(*) AS row_count FROM patched
+UNION ALL SELECT 'business_attributes', count(*) FROM business
+UNION ALL SELECT 'category_ref', count(*) FROM dimension
+UNION ALL SELECT 'business_category', count(*) FROM bridge
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'relationships', count(*) FROM edges
+UNION ALL SELECT 'review', count(*) FROM reviews
+""")
+
+AUDIT_CONSTRAINTS_SQL = r"""
+WITH users AS (SELECT DISTINCT ON (user_id) * FROM user_raw),
+edges AS (
+  SELECT * FROM (SELECT user_id AS user1_id,
+                        regexp_replace(unnest(string_split(friends, ',')), '^\s+|\s+$', '', 'g') AS user2_id
+                 FROM users) WHERE length(user2_id) > 0 AND user2_id <> 'None')
+SELECT 'business.pk' AS rule, (SELECT count(*) FROM (SELECT business_id FROM business_raw
+       GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'users.pk', (SELECT count(*) FROM (SELECT user_id FROM user_raw GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'review.pk', (SELECT count(*) FROM (SELECT review_id FROM review_raw GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'review.stars_null', (SELECT count(*) FROM review_raw WHERE stars IS NULL)
+UNION ALL SELECT 'review.date_null', (SELECT count(*) FROM review_raw WHERE date IS NULL)
+UNION ALL SELECT 'review.business_fk', (SELECT count(*) FROM review_raw
+          WHERE business_id NOT IN (SELECT business_id FROM business_raw))
+UNION ALL SELECT 'review.user_fk', (SELECT count(*) FROM review_raw
+          WHERE user_id NOT IN (SELECT user_id FROM user_raw))
+UNION ALL SELECT 'relationships.user2_fk', (SELECT count(*) FROM edges
+          WHERE user2_id NOT IN (SELECT user_id FROM user_raw))
+"""
+
+QUARANTINE_INVALID_REVIEWS_SQL = """
+SELECT line_no, review_id, rule FROM (
+  SELECT line_no, review_id, 'stars' AS rule FROM review_raw
+   WHERE stars IS NULL OR stars NOT IN (1, 2, 3, 4, 5)
+  UNION ALL SELECT line_no, review_id, 'date' FROM review_raw
+   WHERE try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NULL
+  UNION ALL SELECT line_no, review_id, 'text' FROM review_raw WHERE text IS NULL
+  UNION ALL SELECT line_no, review_id, 'business' FROM review_raw
+   WHERE business_id NOT IN (SELECT business_id FROM business_raw)
+  UNION ALL SELECT line_no, review_id, 'user' FROM review_raw
+   WHERE user_id NOT IN (SELECT user_id FROM user_raw))
+"""
+
+MERGE_CATEGORY_VARIANTS_SQL = with_normalized_views("""
+, canon AS (SELECT category_id, min(category_id) OVER (PARTITION BY lower(category_name)) AS canonical_id
+            FROM dimension)
+SELECT DISTINCT b.business_id, c.canonical_id AS category_id
+FROM bridge b JOIN canon c USING (category_id)
+""")
+
+WRITE_CLUSTERED_TABLES_SQL = NORMALIZE_BUSINESS_SQL
+
+EXPORT_COORDINATES_CSV_SQL = with_normalized_views("""
+SELECT business_id, printf('%.8f', latitude) AS latitude, printf('%.8f', longitude) AS longitude
+FROM business
+""")
+
+EXPORT_TOP_CATEGORIES_CSV_SQL = with_normalized_views("""
+, top AS (SELECT d.category_name, count(DISTINCT br.business_id) AS cnt
+          FROM bridge br JOIN dimension d USING (category_id)
+          GROUP BY d.category_name ORDER BY cnt DESC, d.category_name LIMIT 50)
+SELECT '"' || replace(category_name, '"', '""') || '","' || CAST(cnt AS VARCHAR) || '"' AS line FROM top
+""")
+
+EXPORT_REVIEWS_JDBC_SQL = NORMALIZE_REVIEWS_SQL

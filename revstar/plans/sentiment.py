@@ -19,6 +19,7 @@ from revstar.operators import normalize as N
 from revstar.operators import sentiment as S
 from revstar.operators import stats as X
 from revstar.operators import text as T
+from revstar.plans.analytics import with_normalized_views as _with
 from revstar.plans.inputs import ReviewTables
 from revstar.sources import storage
 
@@ -320,3 +321,96 @@ def sentiment_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
     model = S.error_breakdown(results, "predictions").select(F.lit("model").alias("predictor"), "*")
     lexicon = S.error_breakdown(results, "lexicon_binary").select(F.lit("lexicon").alias("predictor"), "*")
     return model.unionByName(lexicon)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over views named like the raw tables, used as test oracles.
+# ---------------------------------------------------------------------------
+
+_TOKEN_RE = r"[\p{L}\p{M}\p{Nd}_]+|[^\p{L}\p{M}\p{Nd}_\s]"
+
+TEXT_VIEWS_SQL = r"""
+, corpus AS (
+  SELECT *, CASE WHEN stars > 3 THEN 1 ELSE 0 END AS label,
+         CASE WHEN x < 0.2 THEN 'test' WHEN x < 0.36 THEN 'validation' ELSE 'train' END AS split
+  FROM (SELECT *, ('0x' || substr(md5('1' || review_id), 1, 8))::UBIGINT / 4294967296.0 AS x
+        FROM reviews WHERE stars IS DISTINCT FROM 3)
+),
+stop AS (SELECT list(token) AS words FROM stop_words),
+tokens AS (
+  SELECT review_id, coalesce(regexp_extract_all(text, '""" + _TOKEN_RE + r"""'), []::VARCHAR[]) AS tokens
+  FROM reviews
+),
+clean AS (
+  SELECT t.review_id, list_filter(t.tokens, lambda x: NOT list_contains(s.words, x)) AS tokens
+  FROM tokens t CROSS JOIN stop s
+),
+corpus_tokens AS (SELECT c.review_id, c.line_no, c.split, c.label, k.tokens
+                  FROM corpus c JOIN clean k USING (review_id)),
+exploded AS (
+  SELECT review_id, line_no, split, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos
+  FROM corpus_tokens
+),
+firsts AS (
+  SELECT token, line_no, pos FROM (
+    SELECT token, line_no, pos, row_number() OVER (PARTITION BY token ORDER BY line_no, pos) AS rn
+    FROM exploded WHERE split = 'train')
+  WHERE rn = 1 AND token NOT IN ('__PAD__', '__</e>__', '__UNK__')
+),
+vocab AS (
+  SELECT '__PAD__' AS token, 0 AS token_id UNION ALL SELECT '__</e>__', 1 UNION ALL SELECT '__UNK__', 2
+  UNION ALL SELECT token, CAST(row_number() OVER (ORDER BY line_no, pos) + 2 AS INTEGER) FROM firsts
+),
+enc AS (
+  SELECT e.review_id, list(coalesce(v.token_id, 2) ORDER BY e.pos) AS ids
+  FROM exploded e LEFT JOIN vocab v USING (token) GROUP BY e.review_id
+),
+encoded AS (
+  SELECT c.review_id, c.split, c.label, coalesce(enc.ids, []::INTEGER[]) AS ids
+  FROM corpus c LEFT JOIN enc USING (review_id)
+),
+padded AS (
+  SELECT review_id, split, label,
+         list_slice(list_concat([0 for x in range(200)], ids), len(ids) + 1, len(ids) + 200) AS padded
+  FROM encoded
+),
+vectors AS (SELECT token, arg_max(vec, line_no) AS vec FROM word_vectors GROUP BY token)
+"""
+
+
+def _text(body: str) -> str:
+    return _with(TEXT_VIEWS_SQL + body)
+
+
+SPLIT_DATASET_SQL = _text("SELECT review_id, split FROM corpus")
+
+CLASS_BALANCE_SQL = _text("""
+SELECT split, label, count(*) AS reviews FROM corpus GROUP BY 1, 2
+UNION ALL SELECT 'all', label, count(*) FROM corpus GROUP BY 2
+""")
+
+TOKENIZE_REVIEWS_SQL = _text("SELECT review_id, tokens FROM tokens")
+
+REMOVE_STOP_WORDS_SQL = _text("SELECT review_id, tokens FROM clean")
+
+BUILD_VOCABULARY_SQL = _text("SELECT token, CAST(token_id AS INTEGER) AS token_id FROM vocab")
+
+ENCODE_TOKENS_SQL = _text("SELECT review_id, ids FROM encoded")
+
+PAD_SEQUENCES_SQL = _text("SELECT review_id, padded FROM padded")
+
+TEXT_TO_VECTORS_SQL = _text("SELECT review_id, split, label, padded AS ids FROM padded")
+
+READ_WORD_VECTORS_SQL = _text("SELECT token, vec FROM vectors")
+
+EMBEDDING_TABLE_SQL = _text("""
+SELECT CAST(v.token_id AS INTEGER) AS token_id,
+       coalesce(w.vec, [0.0 for x in range(50)]::FLOAT[]) AS vec
+FROM vocab v LEFT JOIN vectors w USING (token)
+""")
+
+VOCABULARY_COVERAGE_SQL = _text("""
+SELECT count(*) AS vocab_tokens, count(w.token) AS with_vector,
+       CASE WHEN count(*) > 0 THEN count(w.token) / count(*) END AS coverage
+FROM vocab v LEFT JOIN vectors w USING (token) WHERE v.token_id >= 3
+""")

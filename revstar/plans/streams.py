@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revstar.plans.analytics import ALL_CITY_STAR_PIVOT_SQL
+from revstar.plans.database import NORMALIZE_REVIEWS_SQL
 from revstar.plans.inputs import ReviewTables
 from revstar.sources import storage
 from revstar.sources.tables import table_path
@@ -31,3 +33,17 @@ def stream_lexicon_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     home = storage.job_dir(spark, "stream_lexicon_scores")
     lexicon = ReviewTables(spark, source_dir).raw("lexicon")
     return R.lexicon_scores_stream(spark, table_path(source_dir, "review_raw"), lexicon, home)
+
+
+# Reference SQL (DuckDB) for the final results, used as test oracles.
+STREAM_REVIEW_INGEST_SQL = NORMALIZE_REVIEWS_SQL
+
+STREAM_CITY_STAR_COUNTS_SQL = ALL_CITY_STAR_PIVOT_SQL
+
+STREAM_DAILY_REVIEW_COUNTS_SQL = """
+SELECT business_id, day, count(DISTINCT review_id) AS reviews FROM (
+  SELECT business_id, review_id,
+         CAST(timezone('America/New_York', timezone('UTC', try_strptime(date, '%Y-%m-%d %H:%M:%S'))) AS DATE)
+           AS day
+  FROM review_raw) WHERE day IS NOT NULL GROUP BY 1, 2
+"""
