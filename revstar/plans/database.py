@@ -99,16 +99,6 @@ def patch_business_coordinates(spark: SparkSession, source_dir: str) -> DataFram
     return db.write("business", patched)
 
 
-def _input_run_key(spark: SparkSession, source_dir: str, names: list[str]) -> str:
-    """Fingerprint of the input files (path, size, modification time)."""
-    parts = [source_dir]
-    for name in names:
-        fs, jpath = storage._fs(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
-        for st in fs.listStatus(jpath):
-            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
-    return storage.fingerprint(*parts)
-
-
 def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every normalised table in one restartable run and return row counts.
 
@@ -119,7 +109,8 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t, db = ReviewTables(spark, source_dir), ReviewDatabase.for_source(spark, source_dir)
     db.create()
-    run_key = _input_run_key(spark, source_dir, ["business_raw", "user_raw", "review_raw", "coord_patch"])
+    run_key = storage.input_fingerprint(
+        spark, source_dir, ["business_raw", "user_raw", "review_raw", "coord_patch"])
     builders = {
         "business": lambda: MT.patch_coordinates(t.business, t.raw("coord_patch"))[0],
         "business_attributes": lambda: t.flags,

@@ -37,7 +37,8 @@ class SentimentData:
         self.spark = spark
         self.tables = ReviewTables(spark, source_dir)
         self.max_len = max_len
-        self.home = storage.job_dir(spark, "sentiment", source_dir, ARTIFACT_VERSION)
+        inputs = storage.input_fingerprint(spark, source_dir, ["review_raw", "stop_words", "word_vectors"])
+        self.home = storage.job_dir(spark, "sentiment", source_dir, inputs, ARTIFACT_VERSION)
 
     @cached_property
     def reviews(self) -> DataFrame:

@@ -39,6 +39,16 @@ def fingerprint(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
+def input_fingerprint(spark: SparkSession, source_dir: str, names: list[str]) -> str:
+    """Fingerprint of input tables: every file's path, size and modification time."""
+    parts = [source_dir]
+    for name in names:
+        fs, jpath = _fs(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
+        for st in fs.listStatus(jpath):
+            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return fingerprint(*parts)
+
+
 def job_dir(spark: SparkSession, job: str, *key: str) -> str:
     """A folder for ``job``: stable for the same ``key``, fresh when no key is given."""
     suffix = fingerprint(*key) if key else uuid.uuid4().hex

@@ -30,7 +30,7 @@ def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if storage.is_directory(spark, source):
-        return reader.parquet(source)
+        return reader.option("recursiveFileLookup", "true").parquet(source)
     folder, name = source.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
