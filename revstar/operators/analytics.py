@@ -232,3 +232,16 @@ def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -
     return valid.groupBy("stars").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q")).select(
         "stars", "reviews", F.col("q")[0].cast("int").alias("p50"),
         F.col("q")[1].cast("int").alias("p90"))
+
+
+def review_vote_totals(reviews: DataFrame) -> DataFrame:
+    """Per star value: reviews and the total and mean useful, funny and cool votes.
+
+    A null vote counts as no vote in the totals and is left out of the means.
+    """
+    votes = ["useful", "funny", "cool"]
+    return reviews.where(F.col("stars").isNotNull()).groupBy("stars").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        *[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(f"{v}_total") for v in votes],
+        *[F.avg(v).alias(f"{v}_mean") for v in votes],
+    )

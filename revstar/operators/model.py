@@ -27,18 +27,23 @@ DEFAULT_REG = 1e-3
 
 
 def pooled_features(df: DataFrame, embeddings: DataFrame, dim: int, ids: str = "ids",
-                    key: str = "review_id") -> DataFrame:
-    """``df`` with a ``features`` vector: mean and max of its tokens' vectors (pads skipped)."""
+                    key: str = "review_id", carry: tuple[str, ...] = ("split", "label")) -> DataFrame:
+    """(key, carry..., features): mean and max of the review's token vectors, pads
+    skipped; a review with no tokens gets zeros.
+
+    One explode, a broadcast (size-checked) lookup of the vectors and one grouped
+    aggregate by key: a single shuffle.
+    """
     vectors = broadcast_if_bounded(
         embeddings.select(F.col("token_id").alias("_id"), array_to_vector("vec").alias("_v")))
-    tokens = df.select(key, F.explode(ids).alias("_id")).where(F.col("_id") != 0)
-    pooled = tokens.join(vectors, "_id").groupBy(key).agg(
-        Summarizer.mean(F.col("_v")).alias("_mean"), Summarizer.max(F.col("_v")).alias("_max"))
     zeros = array_to_vector(F.array_repeat(F.lit(0.0), dim))
-    joined = df.join(pooled, key, "left").select(
-        *df.columns, F.coalesce("_mean", zeros).alias("_mean"), F.coalesce("_max", zeros).alias("_max"))
+    tokens = df.select(key, *carry, F.explode_outer(F.filter(ids, lambda x: x != 0)).alias("_id"))
+    looked_up = tokens.join(vectors, "_id", "left").select(
+        key, *carry, F.coalesce("_v", zeros).alias("_v"))
+    pooled = looked_up.groupBy(key, *carry).agg(
+        Summarizer.mean(F.col("_v")).alias("_mean"), Summarizer.max(F.col("_v")).alias("_max"))
     assembler = VectorAssembler(inputCols=["_mean", "_max"], outputCol="features")
-    return assembler.transform(joined).drop("_mean", "_max")
+    return assembler.transform(pooled).drop("_mean", "_max")
 
 
 def classifier(reg: float = DEFAULT_REG, max_iter: int = 100) -> LogisticRegression:
@@ -60,13 +65,13 @@ def metrics(model, features: DataFrame) -> dict:
 
 
 def grid_search(train: DataFrame, regs: list[float], folds: int = 3, key: str = "review_id",
-                parallelism: int = 2):
+                parallelism: int = 2, max_iter: int = 100):
     """Cross-validated accuracy per L2 strength; folds from md5('2' || key) mod ``folds``.
 
     Returns [(params text, mean accuracy, best)] in grid order; best is the highest
     mean accuracy, ties to the first grid point.
     """
-    est = classifier()
+    est = classifier(max_iter=max_iter)
     grid = ParamGridBuilder().addGrid(est.regParam, regs).build()
     with_folds = train.withColumn("fold", hash_bucket(FOLD_SEED, key, folds))
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid, numFolds=folds, foldCol="fold",

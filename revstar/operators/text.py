@@ -70,25 +70,23 @@ def build_vocabulary(df: DataFrame, order_by: str, tokens: str = "tokens") -> Da
 
 
 def encode_tokens(df: DataFrame, vocabulary: DataFrame, key: str = "review_id",
-                  tokens: str = "tokens", out: str = "ids") -> DataFrame:
-    """Replace each token by its vocabulary id (unknown tokens by 2), keeping order.
-
-    The tokens are exploded, looked up with a join (broadcast when the vocabulary is
-    proven small) and collected back per ``key`` in position order.  Rows with no
-    tokens get an empty array.
+                  tokens: str = "tokens", out: str = "ids", carry: list[str] = ()) -> DataFrame:
+    """(key, carry..., ids): each token replaced by its vocabulary id (unknown tokens by
+    2), in order; rows without tokens get an empty array.
+
+    The tokens are exploded (an empty list keeps one placeholder row), looked up with
+    a join (broadcast when the vocabulary is proven small) and collected back per
+    ``key`` in position order: one shuffle, by key.  ``carry`` columns must be
+    determined by the key.
     """
     vocab = broadcast_if_bounded(vocabulary.select("token", "token_id"))
-    exploded = df.select(key, F.posexplode(tokens).alias("pos", "token"))
+    exploded = df.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
     looked_up = exploded.join(vocab, "token", "left").select(
-        key, "pos", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("token_id"))
-    regrouped = looked_up.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_ids"))
-    return (
-        df.join(regrouped, key, "left")
-        .withColumn(out, F.coalesce(F.transform("_ids", lambda x: x["token_id"]),
-                                    F.array().cast("array<int>")))
-        .drop("_ids")
-    )
+        key, *carry, "pos",
+        F.when(F.col("pos").isNotNull(), F.coalesce("token_id", F.lit(UNKNOWN_ID))).alias("token_id"))
+    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "token_id"))
+    regrouped = looked_up.groupBy(key, *carry).agg(F.array_sort(F.collect_list(entry)).alias("_ids"))
+    return regrouped.select(key, *carry, F.transform("_ids", lambda x: x["token_id"]).alias(out))
 
 
 def pad_sequences(df: DataFrame, ids: str = "ids", out: str = "padded", max_len: int = 200) -> DataFrame:

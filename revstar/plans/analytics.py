@@ -105,6 +105,11 @@ def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> Data
     return A.approx_review_length_quantiles(t.reviews(["stars", "text"]))
 
 
+def review_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.review_vote_totals(t.reviews(["stars", "useful", "funny", "cool"]))
+
+
 # Entity-level outputs of the normalisation step.
 
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,3 +384,11 @@ CITY_ATTRIBUTES_SQL = _FLAGS_CTE + f"""
 SELECT b.business_id, b.name, b.is_open, f.* EXCLUDE (business_id)
 FROM business b JOIN flags f USING (business_id) WHERE lower(b.city) = lower('{EXAMPLE_CITY}')
 """
+
+REVIEW_VOTE_TOTALS_SQL = _with("""
+SELECT stars, count(*) AS reviews,
+       coalesce(sum(useful), 0) AS useful_total, coalesce(sum(funny), 0) AS funny_total,
+       coalesce(sum(cool), 0) AS cool_total,
+       avg(useful) AS useful_mean, avg(funny) AS funny_mean, avg(cool) AS cool_mean
+FROM reviews WHERE stars IS NOT NULL GROUP BY stars
+""")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ MAX_LEN = 200
 STEPS = 20
 REG_GRID = [1e-4, 1e-3, 1e-2]
 # Bumped whenever features or model change, so older artifacts are not reused.
-ARTIFACT_VERSION = "features-v1"
+ARTIFACT_VERSION = "features-v2"
 
 
 class SentimentData:
@@ -74,7 +75,7 @@ class SentimentData:
 
     def encode(self, df_tokens: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
         vocab = self.vocabulary if vocabulary is None else vocabulary
-        return T.encode_tokens(df_tokens, vocab)
+        return T.encode_tokens(df_tokens, vocab, carry=["split", "label"])
 
     def features(self, df_tokens: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
         encoded = self.encode(df_tokens, vocabulary)
@@ -101,7 +102,10 @@ class SentimentData:
     @cached_property
     def pooled(self) -> DataFrame:
         """Features of the whole corpus, checkpointed for the iterative fits."""
-        return storage.materialize(M.pooled_features(self.text_vectors, self.embeddings, self.dim))
+        features = storage.materialize(M.pooled_features(self.text_vectors, self.embeddings, self.dim))
+        # Iterative fits read these rows once per optimiser step; keep them cached
+        # (spilling to disk when large) on top of the reliable checkpoint.
+        return features.persist(StorageLevel.MEMORY_AND_DISK)
 
     def split_rows(self, split: str) -> DataFrame:
         return self.pooled.where(F.col("split") == split)
@@ -113,7 +117,7 @@ class SentimentData:
         return LogisticRegressionModel.load(path) if path else None
 
     def grid(self):
-        return M.grid_search(self.split_rows("train"), REG_GRID)
+        return M.grid_search(self.split_rows("train"), REG_GRID, max_iter=STEPS)
 
     def train(self, reg: float | None = None):
         """Fit step by step, save and reload the best step; returns (history, model)."""

@@ -32,6 +32,7 @@ CASES = [
     (A.top_jaccard_open, A.TOP_JACCARD_OPEN_SQL),
     (A.jaccard_all_cities, A.JACCARD_ALL_CITIES_SQL),
     (A.l1_normalize_geo, A.L1_NORMALIZE_GEO_SQL),
+    (A.review_vote_totals, A.REVIEW_VOTE_TOTALS_SQL),
     (S.split_dataset, S.SPLIT_DATASET_SQL),
     (S.class_balance, S.CLASS_BALANCE_SQL),
     (S.tokenize_reviews, S.TOKENIZE_REVIEWS_SQL),
