@@ -1,8 +1,8 @@
 """Rating, category, city and seasonality questions over the normalised tables.
 
 Fact rows (reviews) are always aggregated per business before they meet the business
-table, as the reference SQL does by hand: the partial aggregate collapses a hot
-business on the map side, so a business holding a tenth of all reviews never
+table (aggregation below the join): the partial aggregate collapses a hot business on
+the map side, so a business holding a tenth of all reviews never
 becomes one oversized join or shuffle partition.
 """
 
