@@ -1,6 +1,7 @@
 """Readers for the raw input tables, always with their declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revstar.schemas import RAW_SCHEMAS
 
@@ -24,3 +25,19 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     Keys missing from a record are null; keys not in the schema are ignored.
     """
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def read_word_vector_text(spark: SparkSession, path: str, dim: int) -> DataFrame:
+    """Read a word-vector text file (``word v1 ... v<dim>`` per line, white-space
+    separated) as (token, line_no, vec array<float>).
+
+    ``line_no`` follows file order (partitions are file splits in order, and rows keep
+    their order within a split), so a repeated word can keep its last line.
+    """
+    parts = F.split(F.trim(F.col("value")), r"\s+")
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    return lines.select(
+        parts[0].alias("token"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.slice(parts, 2, dim).cast("array<float>").alias("vec"),
+    ).where(F.size("vec") == dim)
