@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revstar.operators import analytics as A
 from revstar.operators import maintain as MT
 from revstar.plans.analytics import with_normalized_views
-from revstar.plans.inputs import ReviewTables
+from revstar.plans.inputs import ReviewTables, load_key
 from revstar.schemas import REVIEW_COLUMNS, REVIEW_TABLE
 from revstar.sources import files, jdbc, layout, storage
 
@@ -109,8 +109,7 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t, db = ReviewTables(spark, source_dir), ReviewDatabase.for_source(spark, source_dir)
     db.create()
-    run_key = storage.input_fingerprint(
-        spark, source_dir, ["business_raw", "user_raw", "review_raw", "coord_patch"])
+    run_key = load_key(spark, source_dir)
     builders = {
         "business": lambda: MT.patch_coordinates(t.business, t.raw("coord_patch"))[0],
         "business_attributes": lambda: t.flags,
