@@ -35,5 +35,8 @@ def test_plan_shape(spark, sf001, job):
 
 def test_star_counts_read_only_needed_review_columns(spark, sf001):
     plan = _plan(A.all_city_star_pivot(spark, sf001))
-    review_scan = [ln for ln in plan.splitlines() if "review_raw" in ln][0]
-    assert "text" not in review_scan and "user_id" not in review_scan
+    scans = [ln.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+             for ln in plan.splitlines() if "FileScan parquet [" in ln]
+    columns = {c.split("#")[0] for scan in scans for c in scan.split(",")}
+    assert scans and "stars" in columns
+    assert not columns & {"text", "user_id", "useful", "attributes", "categories"}
