@@ -245,3 +245,32 @@ def review_vote_totals(reviews: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(f"{v}_total") for v in votes],
         *[F.avg(v).alias(f"{v}_mean") for v in votes],
     )
+
+
+def rating_gap_by_business(business: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per business: the site's claimed rating against the mean of its stored reviews'
+    valid (1-5) stars.  Reviews are reduced to one row per business before the join."""
+    valid = reviews.where(F.col("stars").isin(STAR_VALUES))
+    per_business = valid.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("rated_reviews"), F.avg("stars").alias("mean_review_stars"))
+    return (
+        business.select("business_id", city_key("city").alias("city_key"),
+                        F.col("stars").alias("site_stars"))
+        .join(per_business, "business_id", "left")
+        .select("business_id", "city_key", "site_stars",
+                F.coalesce("rated_reviews", F.lit(0)).alias("rated_reviews"), "mean_review_stars",
+                (F.col("site_stars") - F.col("mean_review_stars")).alias("gap"))
+    )
+
+
+def yearly_city_trend(business: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews per city key and calendar year of the local review time, with the change
+    against the city's previous year that has reviews.  Reviews are counted per business
+    and year first; the window runs per city over at most one row per year."""
+    per_business = reviews.where(F.col("date").isNotNull()).groupBy(
+        "business_id", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
+    cities = business.select("business_id", city_key("city").alias("city_key"))
+    per_city = per_business.join(cities, "business_id").groupBy("city_key", "year").agg(
+        F.sum("n").alias("reviews"))
+    previous = F.lag("reviews").over(Window.partitionBy("city_key").orderBy("year"))
+    return per_city.withColumn("change", F.col("reviews") - previous)

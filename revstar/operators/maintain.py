@@ -62,16 +62,21 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: str = "review_id",
     return latest.select(key, order, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*stored.columns)
 
 
+def change_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns to new types (e.g. ``{"latitude": "double"}``), keeping
+    column order and every other column."""
+    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
+                       for c in df.columns])
+
+
 def truncate_coordinates(business: DataFrame) -> DataFrame:
     """Latitude and longitude as int, fraction dropped toward zero."""
-    return business.withColumn("latitude", F.col("latitude").cast("int")).withColumn(
-        "longitude", F.col("longitude").cast("int"))
+    return change_types(business, {"latitude": "int", "longitude": "int"})
 
 
 def widen_coordinates(business: DataFrame) -> DataFrame:
     """Latitude and longitude as double; other columns unchanged."""
-    return business.withColumn("latitude", F.col("latitude").cast("double")).withColumn(
-        "longitude", F.col("longitude").cast("double"))
+    return change_types(business, {"latitude": "double", "longitude": "double"})
 
 
 def cascade_delete(tables: dict[str, DataFrame], doomed: DataFrame, key: str = "business_id"):

@@ -85,9 +85,10 @@ def grid_search(train: DataFrame, regs: list[float], folds: int = 3, key: str =
 
 
 def select_best_model(train: DataFrame, validation: DataFrame, reg: float, steps: int,
-                      model_path: str):
+                      model_path: str, patience: int | None = None):
     """Fit with 1..``steps`` optimiser iterations, record train and validation metrics,
     save the step with the lowest validation loss (ties to the earliest), reload it.
+    With ``patience``, stop after that many steps without a lower validation loss.
 
     Returns (history rows, reloaded model).
     """
@@ -98,6 +99,8 @@ def select_best_model(train: DataFrame, validation: DataFrame, reg: float, steps
         history.append([step, tr["loss"], tr["accuracy"], va["loss"], va["accuracy"]])
         if best_loss is None or va["loss"] < best_loss:
             best_step, best_loss, best_model = step, va["loss"], model
+        elif patience is not None and step - best_step >= patience:
+            break
     best_model.write().save(model_path)
     reloaded = LogisticRegressionModel.load(model_path)
     rows = [tuple(h) + (h[0] == best_step,) for h in history]

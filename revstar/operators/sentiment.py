@@ -15,9 +15,14 @@ VALIDATION_SHARE = 0.16  # 20% of the remaining 80%
 SPLITS = ["train", "validation", "test"]
 
 
+def drop_neutral(reviews: DataFrame, stars: str = "stars") -> DataFrame:
+    """Remove three-star reviews; null stars stay in."""
+    return reviews.where(~F.col(stars).eqNullSafe(3))
+
+
 def corpus(reviews: DataFrame) -> DataFrame:
-    """Non-neutral reviews: stars other than 3; null stars stay in."""
-    return reviews.where(~F.col("stars").eqNullSafe(3))
+    """The sentiment corpus: non-neutral reviews."""
+    return drop_neutral(reviews)
 
 
 def with_split(df: DataFrame, key: str = "review_id", seed: str = SPLIT_SEED) -> DataFrame:
@@ -32,10 +37,14 @@ def with_split(df: DataFrame, key: str = "review_id", seed: str = SPLIT_SEED) ->
     return df.withColumn("split", split)
 
 
-def with_label(df: DataFrame, stars: str = "stars") -> DataFrame:
+def label_sentiment(df: DataFrame, stars: str = "stars") -> DataFrame:
+    """Add ``label``: 1 when stars > 3, else 0 (null stars give 0)."""
     return df.withColumn("label", star_label(stars))
 
 
+with_label = label_sentiment
+
+
 def class_balance(labelled: DataFrame) -> DataFrame:
     """(split, label, reviews) per split plus split 'all' for the whole corpus."""
     per_split = labelled.groupBy("split", "label").agg(F.count(F.lit(1)).alias("reviews"))

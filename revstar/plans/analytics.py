@@ -110,6 +110,16 @@ def review_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.review_vote_totals(t.reviews(["stars", "useful", "funny", "cool"]))
 
 
+def rating_gap_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.rating_gap_by_business(t.business, t.reviews(["business_id", "stars"]))
+
+
+def yearly_city_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.yearly_city_trend(t.business, t.reviews(["business_id", "date"]))
+
+
 # Entity-level outputs of the normalisation step.
 
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,3 +402,19 @@ SELECT stars, count(*) AS reviews,
        avg(useful) AS useful_mean, avg(funny) AS funny_mean, avg(cool) AS cool_mean
 FROM reviews WHERE stars IS NOT NULL GROUP BY stars
 """)
+
+RATING_GAP_BY_BUSINESS_SQL = _with("""
+, per AS (SELECT business_id, count(*) AS rated_reviews, avg(stars) AS mean_review_stars
+          FROM reviews WHERE stars BETWEEN 1 AND 5 GROUP BY 1)
+SELECT b.business_id, lower(b.city) AS city_key, b.stars AS site_stars,
+       coalesce(p.rated_reviews, 0) AS rated_reviews, p.mean_review_stars,
+       b.stars - p.mean_review_stars AS gap
+FROM business b LEFT JOIN per p USING (business_id)
+""")
+
+YEARLY_CITY_TREND_SQL = _with("""
+, per AS (SELECT lower(b.city) AS city_key, CAST(year(r.date) AS INTEGER) AS year, count(*) AS reviews
+          FROM reviews r JOIN business b USING (business_id) WHERE r.date IS NOT NULL GROUP BY 1, 2)
+SELECT city_key, year, reviews, reviews - lag(reviews) OVER (PARTITION BY city_key ORDER BY year) AS change
+FROM per
+""")

@@ -55,6 +55,12 @@ class ReviewDatabase:
         self.register(table)
         return self.read(table)
 
+    def append(self, table: str, df: DataFrame) -> DataFrame:
+        """Append rows by column name (creating the table when absent) and return it."""
+        storage.append_version(df, self.table_dir(table))
+        self.register(table)
+        return self.read(table)
+
     def read(self, table: str) -> DataFrame | None:
         return storage.read_current(self.spark, self.table_dir(table))
 

@@ -128,6 +128,14 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return path
 
 
+def append_version(df: DataFrame, table_dir: str) -> str:
+    """Append rows, matched by column name, as a new committed version of a table; the
+    table is created by the first append."""
+    current = read_current(df.sparkSession, table_dir)
+    rows = df if current is None else current.unionByName(df.select(*current.columns))
+    return publish(rows, table_dir)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = current_version_path(spark, table_dir)
     return spark.read.parquet(path) if path else None

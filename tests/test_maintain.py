@@ -101,3 +101,16 @@ def test_clustered_business_prunes_to_one_state(spark, sf001):
 def test_audit_reports_every_rule(spark, sf001, rule):
     rules = {r.rule: r.violations for r in D.audit_constraints(spark, sf001).collect()}
     assert rule in rules and rules[rule] >= 0
+
+
+def test_append_creates_then_appends_by_name(spark, scratch):
+    db = D.ReviewDatabase(spark, os.path.join(scratch, "db"), "append_test")
+    db.append("t", spark.createDataFrame([(1, "a")], "n int, s string"))
+    out = db.append("t", spark.createDataFrame([("b", 2)], "s string, n int"))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_change_types_keeps_order_and_values(spark):
+    df = spark.createDataFrame([(43, "x", -79)], "lat int, name string, lon int")
+    out = MT.change_types(df, {"lat": "double", "lon": "double"})
+    assert out.columns == ["lat", "name", "lon"] and tuple(out.first()) == (43.0, "x", -79.0)

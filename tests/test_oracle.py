@@ -33,6 +33,8 @@ CASES = [
     (A.jaccard_all_cities, A.JACCARD_ALL_CITIES_SQL),
     (A.l1_normalize_geo, A.L1_NORMALIZE_GEO_SQL),
     (A.review_vote_totals, A.REVIEW_VOTE_TOTALS_SQL),
+    (A.rating_gap_by_business, A.RATING_GAP_BY_BUSINESS_SQL),
+    (A.yearly_city_trend, A.YEARLY_CITY_TREND_SQL),
     (S.split_dataset, S.SPLIT_DATASET_SQL),
     (S.class_balance, S.CLASS_BALANCE_SQL),
     (S.tokenize_reviews, S.TOKENIZE_REVIEWS_SQL),
