@@ -44,6 +44,9 @@ def input_fingerprint(spark: SparkSession, source_dir: str, names: list[str]) ->
     parts = [source_dir]
     for name in names:
         fs, jpath = _fs(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
+        if not fs.exists(jpath):
+            parts.append(f"{name}:absent")
+            continue
         for st in fs.listStatus(jpath):
             parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
     return fingerprint(*parts)
