@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstar.functions.columns import parse_wall_time
+from revstar.operators.normalize import latest_by
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -56,10 +57,7 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: str = "review_id",
     one with the greatest ``order`` wins.  New keys are inserted, keys absent from the
     batch are unchanged, and merging the same batch again changes nothing."""
     both = stored.unionByName(batch.select(*stored.columns))
-    rest = [c for c in stored.columns if c not in (key, order)]
-    latest = both.groupBy(key).agg(F.max(order).alias(order),
-                                   F.max_by(F.struct(*rest), order).alias("_v"))
-    return latest.select(key, order, *[F.col(f"_v.{c}").alias(c) for c in rest]).select(*stored.columns)
+    return latest_by(both, key, order).select(*stored.columns)
 
 
 def change_types(df: DataFrame, types: dict[str, str]) -> DataFrame:

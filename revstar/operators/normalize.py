@@ -3,7 +3,7 @@ and bridge, users, friend edges and reviews."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revstar.functions.columns import parse_wall_time, strip_space, utc_to_local
@@ -93,19 +93,25 @@ def friend_edges(records: DataFrame) -> DataFrame:
     )
 
 
+def latest_by(df: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the greatest ``order`` per ``key`` (``order`` unique within a key).
+
+    A ranking window limited to one row per key: Spark keeps only each key's top row
+    before the shuffle and sorts once after it, which beats an aggregate that carries
+    whole rows (such an aggregate falls back to sorting on both sides).
+    """
+    ranked = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_rank", F.row_number().over(ranked)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The line with the greatest line_no per review_id, with raw values.
 
-    A hash aggregate (``max_by``) rather than a window: it combines map-side and needs
-    no sort.  ``columns`` restricts what is carried through the shuffle.
+    ``columns`` restricts what is carried through the shuffle.
     """
-    keep = [c for c in REVIEW_COLUMNS if c not in ("review_id", "line_no")
-            and (columns is None or c in columns)]
-    latest = raw.groupBy("review_id").agg(
-        F.max("line_no").alias("line_no"),
-        F.max_by(F.struct(*keep), "line_no").alias("v"),
-    )
-    return latest.select("review_id", "line_no", *[F.col(f"v.{c}").alias(c) for c in keep])
+    keep = [c for c in REVIEW_COLUMNS
+            if c in ("review_id", "line_no") or columns is None or c in columns]
+    return latest_by(raw.select(*keep), "review_id", "line_no")
 
 
 def normalize_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:

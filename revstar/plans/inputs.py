@@ -14,7 +14,7 @@ from revstar.sources.tables import read_table
 # Raw tables the stored review database is built from.
 LOAD_INPUTS = ["business_raw", "user_raw", "review_raw", "coord_patch"]
 # Bumped whenever normalisation changes, so stored tables of older code are not reused.
-NORMALIZATION_VERSION = "n1"
+NORMALIZATION_VERSION = "n2"
 # Stored tables equal to what the jobs would rebuild from the raw inputs.
 REUSABLE = ["review", "category_ref", "business_category", "business_attributes"]
 
