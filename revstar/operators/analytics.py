@@ -274,3 +274,80 @@ def yearly_city_trend(business: DataFrame, reviews: DataFrame) -> DataFrame:
         F.sum("n").alias("reviews"))
     previous = F.lag("reviews").over(Window.partitionBy("city_key").orderBy("year"))
     return per_city.withColumn("change", F.col("reviews") - previous)
+
+
+def category_rating_spread(business: DataFrame, reviews: DataFrame, bridge: DataFrame,
+                           dimension: DataFrame) -> DataFrame:
+    """Per category: the spread of its businesses' site ratings (count, mean, sample
+    standard deviation, range) and of its reviews' valid 1..5 stars (a count per star
+    value and the mean).
+
+    Reviews are reduced to one row of star counts per business before they meet the
+    bridge, and a business listed twice under one category counts once, so a category
+    holding a third of all businesses is summed map-side like any other.
+    """
+    counts = star_counts_per_business(reviews.where(F.col("stars").isin(STAR_VALUES)))
+    pairs = bridge.select("business_id", "category_id").distinct()
+    sites = business.select("business_id", F.col("stars").alias("site_stars"))
+    rows = pairs.join(sites, "business_id", "left").join(counts, "business_id", "left")
+    star_totals = [F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(f"review_{k}star")
+                   for k, s in zip(STAR_VALUES, SUM_NAMES)]
+    per_category = rows.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.count("site_stars").alias("rated_businesses"),
+        F.avg("site_stars").alias("site_stars_mean"),
+        F.stddev_samp("site_stars").alias("site_stars_stddev"),
+        F.min("site_stars").alias("site_stars_min"),
+        F.max("site_stars").alias("site_stars_max"),
+        *star_totals,
+    )
+    rated = sum((F.col(f"review_{k}star") for k in STAR_VALUES), F.lit(0))
+    weighted = sum((F.col(f"review_{k}star") * k for k in STAR_VALUES), F.lit(0))
+    return (
+        per_category.join(dimension.select("category_id", "category_name"), "category_id")
+        .withColumn("rated_reviews", rated)
+        .withColumn("review_stars_mean",
+                    F.when(F.col("rated_reviews") > 0, weighted / F.col("rated_reviews")))
+        .select("category_id", "category_name", "businesses", "rated_businesses",
+                "site_stars_mean", "site_stars_stddev", "site_stars_min", "site_stars_max",
+                *[f"review_{k}star" for k in STAR_VALUES], "rated_reviews", "review_stars_mean")
+    )
+
+
+def friend_overlap_reviewers(business: DataFrame, reviews: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per business: its distinct reviewers and how many of them are friends (either one
+    lists the other) of another reviewer of the same business.
+
+    Each review is joined to its author's friends, and a (business, reviewer, friend)
+    row survives only if the friend also reviewed that business (a semi join on
+    business and friend).  Reviewers of one business are never paired with each other,
+    so the work is bounded by reviews times friends per reviewer, not by the square of
+    a business's reviewers; edges whose ends wrote no review are dropped first.
+    """
+    reviewers = (reviews.where(F.col("user_id").isNotNull())
+                 .select("business_id", "user_id").distinct())
+    authors = reviewers.select("user_id").distinct()
+    either_way = edges.select(F.col("user1_id").alias("user_id"), F.col("user2_id").alias("friend_id")) \
+        .unionByName(edges.select(F.col("user2_id").alias("user_id"), F.col("user1_id").alias("friend_id")))
+    friends = (either_way.where(F.col("user_id") != F.col("friend_id"))
+               .join(authors, "user_id", "left_semi")
+               .join(authors.select(F.col("user_id").alias("friend_id")), "friend_id", "left_semi")
+               .distinct())
+    friend_reviews = reviewers.select("business_id", F.col("user_id").alias("friend_id"))
+    befriended = (
+        reviewers.join(friends, "user_id")
+        .join(friend_reviews, ["business_id", "friend_id"], "left_semi")
+        .select("business_id", "user_id").distinct()
+        .groupBy("business_id").agg(F.count(F.lit(1)).alias("befriended_reviewers"))
+    )
+    per_business = reviewers.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    return (
+        business.select("business_id", city_key("city").alias("city_key"))
+        .join(per_business, "business_id", "left")
+        .join(befriended, "business_id", "left")
+        .select("business_id", "city_key",
+                F.coalesce("reviewers", F.lit(0)).alias("reviewers"),
+                F.coalesce("befriended_reviewers", F.lit(0)).alias("befriended_reviewers"))
+        .withColumn("befriended_share",
+                    F.when(F.col("reviewers") > 0, F.col("befriended_reviewers") / F.col("reviewers")))
+    )

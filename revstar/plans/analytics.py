@@ -120,6 +120,17 @@ def yearly_city_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.yearly_city_trend(t.business, t.reviews(["business_id", "date"]))
 
 
+def category_rating_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.category_rating_spread(t.business, t.reviews(["business_id", "stars"]), t.bridge,
+                                    t.dimension)
+
+
+def friend_overlap_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.friend_overlap_reviewers(t.business, t.reviews(["business_id", "user_id"]), t.edges)
+
+
 # Entity-level outputs of the normalisation step.
 
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -418,3 +429,52 @@ YEARLY_CITY_TREND_SQL = _with("""
 SELECT city_key, year, reviews, reviews - lag(reviews) OVER (PARTITION BY city_key ORDER BY year) AS change
 FROM per
 """)
+CATEGORY_RATING_SPREAD_SQL = _with("""
+, pairs AS (SELECT DISTINCT business_id, category_id FROM bridge),
+per AS (SELECT business_id,
+               count(*) FILTER (WHERE stars = 1) AS s1, count(*) FILTER (WHERE stars = 2) AS s2,
+               count(*) FILTER (WHERE stars = 3) AS s3, count(*) FILTER (WHERE stars = 4) AS s4,
+               count(*) FILTER (WHERE stars = 5) AS s5
+        FROM reviews GROUP BY business_id),
+agg AS (
+  SELECT p.category_id, count(*) AS businesses, count(b.stars) AS rated_businesses,
+         avg(b.stars) AS site_stars_mean, stddev_samp(b.stars) AS site_stars_stddev,
+         min(b.stars) AS site_stars_min, max(b.stars) AS site_stars_max,
+         coalesce(sum(s1), 0) AS review_1star, coalesce(sum(s2), 0) AS review_2star,
+         coalesce(sum(s3), 0) AS review_3star, coalesce(sum(s4), 0) AS review_4star,
+         coalesce(sum(s5), 0) AS review_5star
+  FROM pairs p LEFT JOIN business b USING (business_id) LEFT JOIN per USING (business_id)
+  GROUP BY p.category_id)
+SELECT a.category_id, d.category_name, businesses, rated_businesses, site_stars_mean,
+       site_stars_stddev, site_stars_min, site_stars_max,
+       review_1star, review_2star, review_3star, review_4star, review_5star,
+       review_1star + review_2star + review_3star + review_4star + review_5star AS rated_reviews,
+       CASE WHEN review_1star + review_2star + review_3star + review_4star + review_5star > 0
+            THEN (review_1star + 2 * review_2star + 3 * review_3star + 4 * review_4star
+                  + 5 * review_5star) / (review_1star + review_2star + review_3star
+                  + review_4star + review_5star) END AS review_stars_mean
+FROM agg a JOIN dimension d USING (category_id)
+""")
+
+FRIEND_OVERLAP_REVIEWERS_SQL = _with("""
+, users AS (SELECT DISTINCT ON (user_id) * FROM user_raw),
+friend_pieces AS (
+  SELECT user_id AS user1_id,
+         regexp_replace(unnest(string_split(friends, ',')), '^\\s+|\\s+$', '', 'g') AS user2_id
+  FROM users),
+edges AS (SELECT user1_id, user2_id FROM friend_pieces WHERE length(user2_id) > 0 AND user2_id <> 'None'),
+mutual AS (SELECT user1_id AS u, user2_id AS v FROM edges UNION SELECT user2_id, user1_id FROM edges),
+rv AS (SELECT DISTINCT business_id, user_id FROM reviews WHERE user_id IS NOT NULL),
+hit AS (
+  SELECT DISTINCT a.business_id, a.user_id FROM rv a
+  WHERE EXISTS (SELECT 1 FROM mutual m JOIN rv b ON b.user_id = m.v
+                WHERE m.u = a.user_id AND m.v <> a.user_id AND b.business_id = a.business_id)),
+n AS (SELECT business_id, count(*) AS reviewers FROM rv GROUP BY 1),
+h AS (SELECT business_id, count(*) AS befriended_reviewers FROM hit GROUP BY 1)
+SELECT b.business_id, lower(b.city) AS city_key, coalesce(n.reviewers, 0) AS reviewers,
+       coalesce(h.befriended_reviewers, 0) AS befriended_reviewers,
+       CASE WHEN coalesce(n.reviewers, 0) > 0
+            THEN coalesce(h.befriended_reviewers, 0) / n.reviewers END AS befriended_share
+FROM business b LEFT JOIN n USING (business_id) LEFT JOIN h USING (business_id)
+""")
+

@@ -89,3 +89,38 @@ def test_row_slice_keeps_requested_known_columns(spark, source):
     raw = ReviewTables(spark, source).raw("review_raw")
     rows = N.row_slice(raw, "line_no", 1, 3, ["text", "line_no", "nope"]).collect()
     assert [tuple(r) for r in rows] == [(2, "The soup"), (3, "the soup was cold")]
+
+
+def test_friend_overlap_counts_friends_among_one_business_reviewers(spark, source):
+    rows = {r.business_id: (r.reviewers, r.befriended_reviewers, r.befriended_share)
+            for r in analytics.friend_overlap_reviewers(spark, source).collect()}
+    # u1 and u2 list each other and both reviewed b1 and b2; u3 is u1's friend but only
+    # u3 reviewed b4; b3 and b5 have no reviews (b5 is a repeated line, kept once).
+    assert rows == {"b1": (2, 2, 1.0), "b2": (2, 2, 1.0), "b3": (0, 0, None),
+                    "b4": (1, 0, 0.0), "b5": (0, 0, None)}
+
+
+def test_friend_overlap_ignores_self_listing_and_repeated_edges(spark):
+    from revstar.operators.analytics import friend_overlap_reviewers
+    business = spark.createDataFrame([("b1", "X")], "business_id string, city string")
+    reviews = spark.createDataFrame(
+        [("b1", "a"), ("b1", "a"), ("b1", "b"), ("b1", "c"), ("b1", None), ("b9", "d")],
+        "business_id string, user_id string")
+    # a lists itself; b lists d twice, and d only reviewed another business; c lists a.
+    edges = spark.createDataFrame([("a", "a"), ("b", "d"), ("b", "d"), ("c", "a")],
+                                  "user1_id string, user2_id string")
+    row = friend_overlap_reviewers(business, reviews, edges).collect()
+    assert [(r.reviewers, r.befriended_reviewers) for r in row] == [(3, 2)]
+
+
+def test_category_rating_spread(spark, source):
+    rows = {r.category_name: r for r in analytics.category_rating_spread(spark, source).collect()}
+    assert set(rows) == {"Bars", "Restaurants", "Seafood"}
+    bars, food, sea = rows["Bars"], rows["Restaurants"], rows["Seafood"]
+    assert (bars.businesses, bars.site_stars_mean, bars.review_1star, bars.review_5star) == (2, 1.5, 1, 1)
+    assert bars.review_stars_mean == 3.0
+    assert [food[f"review_{k}star"] for k in range(1, 6)] == [1, 0, 1, 0, 2]
+    assert food.rated_reviews == 4 and food.review_stars_mean == 3.5
+    assert sea.site_stars_stddev == pytest.approx(0.5 / 2 ** 0.5)
+    assert (sea.site_stars_min, sea.site_stars_max) == (4.5, 5.0)
+    assert sea.review_stars_mean == pytest.approx(13 / 3)

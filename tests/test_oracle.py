@@ -35,6 +35,8 @@ CASES = [
     (A.review_vote_totals, A.REVIEW_VOTE_TOTALS_SQL),
     (A.rating_gap_by_business, A.RATING_GAP_BY_BUSINESS_SQL),
     (A.yearly_city_trend, A.YEARLY_CITY_TREND_SQL),
+    (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
+    (A.friend_overlap_reviewers, A.FRIEND_OVERLAP_REVIEWERS_SQL),
     (S.split_dataset, S.SPLIT_DATASET_SQL),
     (S.class_balance, S.CLASS_BALANCE_SQL),
     (S.tokenize_reviews, S.TOKENIZE_REVIEWS_SQL),
@@ -77,6 +79,8 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     (D.audit_constraints, D.AUDIT_CONSTRAINTS_SQL),
     (D.quarantine_invalid_reviews, D.QUARANTINE_INVALID_REVIEWS_SQL),
     (D.patch_business_coordinates, D.PATCH_BUSINESS_COORDINATES_SQL),
+    (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
+    (A.friend_overlap_reviewers, A.FRIEND_OVERLAP_REVIEWERS_SQL),
 ], ids=lambda c: getattr(c, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
     odd = oracle.data_dir("odd")
