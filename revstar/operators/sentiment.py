@@ -69,10 +69,9 @@ def _words(text: Column) -> Column:
     """White-space separated words, outer ASCII punctuation stripped unless that leaves
     two characters or fewer (so emoticons survive); one-character words dropped."""
     raw = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    stripped = F.transform(raw, lambda w: F.when(
-        F.length(F.regexp_replace(w, _EDGE_PUNCT, "")) <= 2, w
-    ).otherwise(F.regexp_replace(w, _EDGE_PUNCT, "")))
-    return F.filter(stripped, lambda w: F.length(w) > 1)
+    stripped = F.transform(raw, lambda w: F.regexp_replace(w, _EDGE_PUNCT, ""))
+    kept = F.zip_with(raw, stripped, lambda w, s: F.when(F.length(s) <= 2, w).otherwise(s))
+    return F.filter(kept, lambda w: F.length(w) > 1)
 
 
 def _emphasis(text: Column) -> Column:
