@@ -351,3 +351,33 @@ def friend_overlap_reviewers(business: DataFrame, reviews: DataFrame, edges: Dat
         .withColumn("befriended_share",
                     F.when(F.col("reviewers") > 0, F.col("befriended_reviewers") / F.col("reviewers")))
     )
+
+
+def user_review_history(users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per user: reviews written, distinct businesses reviewed, mean of the valid 1..5
+    stars, and the first and last review time with the days between them.
+
+    Reviews are counted per (user, business) first, so a user holding a third of all
+    reviews is combined map-side before the per-user aggregate; users without reviews
+    keep a row with zero counts.
+    """
+    per_pair = reviews.where(F.col("user_id").isNotNull()).groupBy("user_id", "business_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("stars").isin(STAR_VALUES)).alias("rated"),
+        F.sum(F.when(F.col("stars").isin(STAR_VALUES), F.col("stars"))).alias("star_sum"),
+        F.min("date").alias("first_review"), F.max("date").alias("last_review"))
+    per_user = per_pair.groupBy("user_id").agg(
+        F.sum("n").alias("reviews"), F.count(F.lit(1)).alias("businesses"),
+        F.sum("rated").alias("rated_reviews"), F.sum("star_sum").alias("star_sum"),
+        F.min("first_review").alias("first_review"), F.max("last_review").alias("last_review"))
+    return (
+        users.select("user_id", "name").join(per_user, "user_id", "left")
+        .select("user_id", "name",
+                F.coalesce("reviews", F.lit(0)).alias("reviews"),
+                F.coalesce("businesses", F.lit(0)).alias("businesses"),
+                F.coalesce("rated_reviews", F.lit(0)).alias("rated_reviews"),
+                F.when(F.col("rated_reviews") > 0, F.col("star_sum") / F.col("rated_reviews"))
+                .alias("mean_stars"),
+                "first_review", "last_review",
+                F.datediff(F.to_date("last_review"), F.to_date("first_review")).alias("active_days"))
+    )

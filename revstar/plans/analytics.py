@@ -131,6 +131,11 @@ def friend_overlap_reviewers(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.friend_overlap_reviewers(t.business, t.reviews(["business_id", "user_id"]), t.edges)
 
 
+def user_review_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.user_review_history(t.users, t.reviews(["business_id", "user_id", "stars", "date"]))
+
+
 # Entity-level outputs of the normalisation step.
 
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -477,4 +482,19 @@ SELECT b.business_id, lower(b.city) AS city_key, coalesce(n.reviewers, 0) AS rev
             THEN coalesce(h.befriended_reviewers, 0) / n.reviewers END AS befriended_share
 FROM business b LEFT JOIN n USING (business_id) LEFT JOIN h USING (business_id)
 """)
+USER_REVIEW_HISTORY_SQL = _with("""
+, users AS (SELECT DISTINCT ON (user_id) user_id, name FROM user_raw),
+per AS (
+  SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
+         count(*) FILTER (WHERE stars BETWEEN 1 AND 5) AS rated_reviews,
+         avg(stars) FILTER (WHERE stars BETWEEN 1 AND 5) AS mean_stars,
+         min(date) AS first_review, max(date) AS last_review
+  FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT u.user_id, u.name, coalesce(p.reviews, 0) AS reviews, coalesce(p.businesses, 0) AS businesses,
+       coalesce(p.rated_reviews, 0) AS rated_reviews, p.mean_stars, p.first_review, p.last_review,
+       CAST(date_diff('day', CAST(p.first_review AS DATE), CAST(p.last_review AS DATE)) AS INTEGER)
+         AS active_days
+FROM users u LEFT JOIN per p USING (user_id)
+""")
+
 

@@ -124,3 +124,15 @@ def test_category_rating_spread(spark, source):
     assert sea.site_stars_stddev == pytest.approx(0.5 / 2 ** 0.5)
     assert (sea.site_stars_min, sea.site_stars_max) == (4.5, 5.0)
     assert sea.review_stars_mean == pytest.approx(13 / 3)
+
+
+def test_user_review_history(spark, source):
+    rows = {r.user_id: r for r in analytics.user_review_history(spark, source).collect()}
+    assert set(rows) == {"u1", "u2", "u3"}
+    u1, u2, u3 = rows["u1"], rows["u2"], rows["u3"]
+    assert (u1.reviews, u1.businesses, u1.rated_reviews, u1.mean_stars) == (2, 2, 2, 3.0)
+    # First review 2020-02-29 22:00 and last 2020-07-01 00:00, US Eastern wall time.
+    assert (str(u1.first_review), str(u1.last_review)) == ("2020-02-29 22:00:00", "2020-07-01 00:00:00")
+    assert u1.active_days == 123
+    assert u2.mean_stars == 4.0
+    assert (u3.reviews, u3.active_days) == (1, 0)

@@ -37,6 +37,7 @@ CASES = [
     (A.yearly_city_trend, A.YEARLY_CITY_TREND_SQL),
     (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
     (A.friend_overlap_reviewers, A.FRIEND_OVERLAP_REVIEWERS_SQL),
+    (A.user_review_history, A.USER_REVIEW_HISTORY_SQL),
     (S.split_dataset, S.SPLIT_DATASET_SQL),
     (S.class_balance, S.CLASS_BALANCE_SQL),
     (S.tokenize_reviews, S.TOKENIZE_REVIEWS_SQL),
@@ -81,6 +82,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     (D.patch_business_coordinates, D.PATCH_BUSINESS_COORDINATES_SQL),
     (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
     (A.friend_overlap_reviewers, A.FRIEND_OVERLAP_REVIEWERS_SQL),
+    (A.user_review_history, A.USER_REVIEW_HISTORY_SQL),
 ], ids=lambda c: getattr(c, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
     odd = oracle.data_dir("odd")

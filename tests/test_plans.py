@@ -13,7 +13,8 @@ JOBS = [A.city_review_totals, A.city_star_pivot, A.all_city_star_pivot, A.busine
         A.reconcile_review_counts, A.friend_degrees, A.approx_distinct_reviewers_by_city,
         A.approx_review_length_quantiles, A.top_jaccard_open, A.jaccard_all_cities,
         A.singular_value_shares_by_state, A.review_vote_totals, S.lexicon_scores,
-        S.text_to_vectors, S.class_balance, D.audit_constraints]
+        S.text_to_vectors, S.class_balance, D.audit_constraints, A.category_rating_spread,
+        A.friend_overlap_reviewers, A.user_review_history]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 

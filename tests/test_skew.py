@@ -45,3 +45,32 @@ def test_reviews_are_reduced_per_business_before_the_join(spark, scratch):
     text = plan._jdf.queryExecution().executedPlan().toString()
     join_at = text.index("Join")
     assert "partial_count" in text[join_at:]
+
+
+def test_hot_reviewer_friend_overlap_matches_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    # Made-up data for the test: "hot" writes a third of all reviews and lists half of
+    # all users as friends; other users review and befriend at random.
+    users = [f"u{i}" for i in range(60)]
+    reviews = []
+    for n in range(1500):
+        user = "hot" if n % 3 == 0 else rng.choice(users)
+        reviews.append((f"b{rng.randrange(40)}", user))
+    edges = [("hot", u) for u in users[::2]] + [(rng.choice(users), rng.choice(users)) for _ in range(120)]
+    business = spark.createDataFrame([(f"b{i}", "Town") for i in range(40)], "business_id string, city string")
+    got = {r.business_id: (r.reviewers, r.befriended_reviewers) for r in AO.friend_overlap_reviewers(
+        business, spark.createDataFrame(reviews, "business_id string, user_id string"),
+        spark.createDataFrame(edges, "user1_id string, user2_id string")).collect()}
+    friends = collections.defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            friends[a].add(b)
+            friends[b].add(a)
+    by_business = collections.defaultdict(set)
+    for b, u in reviews:
+        by_business[b].add(u)
+    for i in range(40):
+        who = by_business[f"b{i}"]
+        hit = sum(1 for u in who if friends[u] & (who - {u}))
+        assert got[f"b{i}"] == (len(who), hit)
