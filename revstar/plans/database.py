@@ -7,6 +7,8 @@ each table is also registered in the Spark catalog under the database's name.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ NORMALIZED = "normalized_tables"
 
 TABLES = ["business", "business_attributes", "category_ref", "business_category",
           "users", "relationships", "review"]
+# Table writes of the full load submitted at the same time.
+LOAD_WRITERS = 4
 
 
 class ReviewDatabase:
@@ -125,13 +129,23 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
         "relationships": lambda: t.edges,
         "review": lambda: t.reviews(),
     }
-    for name, build in builders.items():
-        marker = db.done_marker(name, run_key)
-        if storage.path_exists(spark, marker) and storage.current_version_path(spark, db.table_dir(name)):
-            db.register(name)
-            continue
-        db.write(name, build())
-        storage.write_text_file(spark, marker, storage.current_version_path(spark, db.table_dir(name)))
+    pending = [name for name in builders
+               if not (storage.path_exists(spark, db.done_marker(name, run_key))
+                       and storage.current_version_path(spark, db.table_dir(name)))]
+    if {"category_ref", "business_category"} & set(pending):
+        t.dimension  # fix the dense category ids once, before the writers share them
+
+    def build_and_commit(name: str) -> None:
+        path = storage.publish(builders[name](), db.table_dir(name))
+        storage.write_text_file(spark, db.done_marker(name, run_key), path)
+
+    # The tables are independent Spark jobs: submitted together, the small business-side
+    # writes run beside the review write instead of leaving executors idle between jobs.
+    with ThreadPoolExecutor(max_workers=LOAD_WRITERS) as pool:
+        for done in [pool.submit(build_and_commit, name) for name in pending]:
+            done.result()
+    for name in builders:
+        db.register(name)
     counts = [db.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(n).alias("table_name"), "row_count") for n in TABLES]
     out = counts[0]
