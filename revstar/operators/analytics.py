@@ -247,6 +247,26 @@ def review_vote_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+WORD_GAP = r"[ \t\n\r\f]+"
+
+
+def review_length_by_stars(reviews: DataFrame) -> DataFrame:
+    """Per star value: reviews, mean and longest text length in characters, and mean
+    words (runs of non-blank characters).
+
+    A null text counts as length 0 with no words; rows with null stars are left out.
+    Few groups, so the partial aggregate leaves each map task a handful of rows.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.size(F.filter(F.split(text, WORD_GAP), lambda w: w != ""))
+    return reviews.where(F.col("stars").isNotNull()).groupBy("stars").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(F.length(text)).alias("mean_length"),
+        F.max(F.length(text)).alias("max_length"),
+        F.avg(words).alias("mean_words"),
+    )
+
+
 def rating_gap_by_business(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per business: the site's claimed rating against the mean of its stored reviews'
     valid (1-5) stars.  Reviews are reduced to one row per business before the join."""

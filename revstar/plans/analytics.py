@@ -110,6 +110,11 @@ def review_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.review_vote_totals(t.reviews(["stars", "useful", "funny", "cool"]))
 
 
+def review_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.review_length_by_stars(t.reviews(["stars", "text"]))
+
+
 def rating_gap_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ReviewTables(spark, source_dir)
     return A.rating_gap_by_business(t.business, t.reviews(["business_id", "stars"]))
@@ -419,6 +424,15 @@ SELECT stars, count(*) AS reviews,
 FROM reviews WHERE stars IS NOT NULL GROUP BY stars
 """)
 
+REVIEW_LENGTH_BY_STARS_SQL = _with("""
+, t AS (SELECT stars, coalesce(text, '') AS text FROM reviews WHERE stars IS NOT NULL)
+SELECT stars, count(*) AS reviews, avg(length(text)) AS mean_length,
+       max(length(text)) AS max_length,
+       avg(len(list_filter(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+'), lambda w: w <> '')))
+         AS mean_words
+FROM t GROUP BY stars
+""")
+
 RATING_GAP_BY_BUSINESS_SQL = _with("""
 , per AS (SELECT business_id, count(*) AS rated_reviews, avg(stars) AS mean_review_stars
           FROM reviews WHERE stars BETWEEN 1 AND 5 GROUP BY 1)

@@ -136,3 +136,20 @@ def test_user_review_history(spark, source):
     assert u1.active_days == 123
     assert u2.mean_stars == 4.0
     assert (u3.reviews, u3.active_days) == (1, 0)
+
+
+def test_review_length_by_stars_counts_blank_runs_once(spark):
+    from revstar.operators import analytics as A
+    reviews = spark.createDataFrame([
+        (1, "good"),
+        (1, None),
+        (1, "  two\t\twords  "),
+        (5, "café  crème brûlée"),
+        (None, "no stars at all"),
+    ], "stars int, text string")
+    rows = {r.stars: r for r in A.review_length_by_stars(reviews).collect()}
+    assert sorted(rows) == [1, 5]
+    assert rows[1].reviews == 3 and rows[1].max_length == 14
+    assert rows[1].mean_length == pytest.approx((4 + 0 + 14) / 3)
+    assert rows[1].mean_words == pytest.approx((1 + 0 + 2) / 3)
+    assert (rows[5].reviews, rows[5].max_length, rows[5].mean_words) == (1, 18, 3.0)

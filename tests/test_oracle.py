@@ -33,6 +33,7 @@ CASES = [
     (A.jaccard_all_cities, A.JACCARD_ALL_CITIES_SQL),
     (A.l1_normalize_geo, A.L1_NORMALIZE_GEO_SQL),
     (A.review_vote_totals, A.REVIEW_VOTE_TOTALS_SQL),
+    (A.review_length_by_stars, A.REVIEW_LENGTH_BY_STARS_SQL),
     (A.rating_gap_by_business, A.RATING_GAP_BY_BUSINESS_SQL),
     (A.yearly_city_trend, A.YEARLY_CITY_TREND_SQL),
     (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
@@ -83,6 +84,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
     (A.friend_overlap_reviewers, A.FRIEND_OVERLAP_REVIEWERS_SQL),
     (A.user_review_history, A.USER_REVIEW_HISTORY_SQL),
+    (A.review_length_by_stars, A.REVIEW_LENGTH_BY_STARS_SQL),
 ], ids=lambda c: getattr(c, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
     odd = oracle.data_dir("odd")
