@@ -247,6 +247,24 @@ def review_vote_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+def open_share_by_city(business: DataFrame) -> DataFrame:
+    """Per city key: businesses, open and closed ones, the open share, and the mean
+    site rating of open and of closed businesses.
+
+    A null ``is_open`` counts as neither open nor closed; the share is over all
+    businesses of the city.
+    """
+    is_open, stars = F.col("is_open"), F.col("stars")
+    return business.groupBy(city_key("city").alias("city_key")).agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.count_if(is_open == 1).alias("open_businesses"),
+        F.count_if(is_open == 0).alias("closed_businesses"),
+        (F.count_if(is_open == 1) / F.count(F.lit(1))).alias("open_share"),
+        F.avg(F.when(is_open == 1, stars)).alias("mean_open_stars"),
+        F.avg(F.when(is_open == 0, stars)).alias("mean_closed_stars"),
+    )
+
+
 WORD_GAP = r"[ \t\n\r\f]+"
 
 

@@ -110,6 +110,10 @@ def review_vote_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.review_vote_totals(t.reviews(["stars", "useful", "funny", "cool"]))
 
 
+def open_share_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.open_share_by_city(ReviewTables(spark, source_dir).business)
+
+
 def review_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ReviewTables(spark, source_dir)
     return A.review_length_by_stars(t.reviews(["stars", "text"]))
@@ -424,6 +428,16 @@ SELECT stars, count(*) AS reviews,
 FROM reviews WHERE stars IS NOT NULL GROUP BY stars
 """)
 
+OPEN_SHARE_BY_CITY_SQL = _with("""
+SELECT lower(city) AS city_key, count(*) AS businesses,
+       count(*) FILTER (WHERE is_open = 1) AS open_businesses,
+       count(*) FILTER (WHERE is_open = 0) AS closed_businesses,
+       (count(*) FILTER (WHERE is_open = 1)) / count(*) AS open_share,
+       avg(stars) FILTER (WHERE is_open = 1) AS mean_open_stars,
+       avg(stars) FILTER (WHERE is_open = 0) AS mean_closed_stars
+FROM business GROUP BY 1
+""")
+
 REVIEW_LENGTH_BY_STARS_SQL = _with("""
 , t AS (SELECT stars, coalesce(text, '') AS text FROM reviews WHERE stars IS NOT NULL)
 SELECT stars, count(*) AS reviews, avg(length(text)) AS mean_length,

@@ -153,3 +153,20 @@ def test_review_length_by_stars_counts_blank_runs_once(spark):
     assert rows[1].mean_length == pytest.approx((4 + 0 + 14) / 3)
     assert rows[1].mean_words == pytest.approx((1 + 0 + 2) / 3)
     assert (rows[5].reviews, rows[5].max_length, rows[5].mean_words) == (1, 18, 3.0)
+
+
+def test_open_share_by_city_leaves_unknown_status_out_of_both_means(spark):
+    from revstar.operators import analytics as A
+    business = spark.createDataFrame([
+        ("Toronto", 1, 4.0),
+        ("toronto", 0, 2.0),
+        ("TORONTO", None, 5.0),
+        ("Dover", 1, None),
+    ], "city string, is_open int, stars double")
+    rows = {r.city_key: r for r in A.open_share_by_city(business).collect()}
+    t = rows["toronto"]
+    assert (t.businesses, t.open_businesses, t.closed_businesses) == (3, 1, 1)
+    assert t.open_share == pytest.approx(1 / 3)
+    assert (t.mean_open_stars, t.mean_closed_stars) == (4.0, 2.0)
+    d = rows["dover"]
+    assert (d.open_share, d.mean_open_stars, d.mean_closed_stars) == (1.0, None, None)

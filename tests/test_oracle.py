@@ -34,6 +34,7 @@ CASES = [
     (A.l1_normalize_geo, A.L1_NORMALIZE_GEO_SQL),
     (A.review_vote_totals, A.REVIEW_VOTE_TOTALS_SQL),
     (A.review_length_by_stars, A.REVIEW_LENGTH_BY_STARS_SQL),
+    (A.open_share_by_city, A.OPEN_SHARE_BY_CITY_SQL),
     (A.rating_gap_by_business, A.RATING_GAP_BY_BUSINESS_SQL),
     (A.yearly_city_trend, A.YEARLY_CITY_TREND_SQL),
     (A.category_rating_spread, A.CATEGORY_RATING_SPREAD_SQL),
@@ -85,6 +86,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     (A.friend_overlap_reviewers, A.FRIEND_OVERLAP_REVIEWERS_SQL),
     (A.user_review_history, A.USER_REVIEW_HISTORY_SQL),
     (A.review_length_by_stars, A.REVIEW_LENGTH_BY_STARS_SQL),
+    (A.open_share_by_city, A.OPEN_SHARE_BY_CITY_SQL),
 ], ids=lambda c: getattr(c, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
     odd = oracle.data_dir("odd")
