@@ -74,3 +74,39 @@ def test_hot_reviewer_friend_overlap_matches_brute_force(spark):
         who = by_business[f"b{i}"]
         hit = sum(1 for u in who if friends[u] & (who - {u}))
         assert got[f"b{i}"] == (len(who), hit)
+
+
+def test_hot_star_value_and_city_match_brute_force(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up rows for the test: five stars on a third of all reviews, and one city
+    # holding a third of all businesses.
+    reviews = []
+    for n in range(2400):
+        stars = 5 if n % 3 == 0 else rng.randrange(1, 6)
+        words = [rng.choice(["good", "bad", "très", "ok!"]) for _ in range(rng.randrange(0, 9))]
+        reviews.append((stars, rng.choice([" ", "  ", "\t"]).join(words)))
+    rdf = spark.createDataFrame(reviews, "stars int, text string").repartition(6)
+    got = {r.stars: r for r in AO.review_length_by_stars(rdf).collect()}
+    for k in range(1, 6):
+        texts = [t for s, t in reviews if s == k]
+        assert got[k].reviews == len(texts)
+        assert got[k].max_length == max(len(t) for t in texts)
+        assert abs(got[k].mean_length - sum(len(t) for t in texts) / len(texts)) < 1e-9
+        assert abs(got[k].mean_words - sum(len(t.split()) for t in texts) / len(texts)) < 1e-9
+    plan = AO.review_length_by_stars(rdf)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan[plan.index("Exchange"):]
+
+    business = [("Hot Town" if n % 3 == 0 else f"Town {n % 20}", rng.choice([0, 1, None]),
+                 float(rng.randrange(1, 6))) for n in range(1500)]
+    bdf = spark.createDataFrame(business, "city string, is_open int, stars double").repartition(6)
+    rows = {r.city_key: r for r in AO.open_share_by_city(bdf).collect()}
+    for city in {b[0] for b in business}:
+        mine = [b for b in business if b[0] == city]
+        opened = [b[2] for b in mine if b[1] == 1]
+        closed = [b[2] for b in mine if b[1] == 0]
+        r = rows[city.lower()]
+        assert (r.businesses, r.open_businesses, r.closed_businesses) == (len(mine), len(opened), len(closed))
+        assert abs(r.open_share - len(opened) / len(mine)) < 1e-12
+        assert abs(r.mean_open_stars - sum(opened) / len(opened)) < 1e-9
+        assert abs(r.mean_closed_stars - sum(closed) / len(closed)) < 1e-9
