@@ -419,3 +419,22 @@ def user_review_history(users: DataFrame, reviews: DataFrame) -> DataFrame:
                 "first_review", "last_review",
                 F.datediff(F.to_date("last_review"), F.to_date("first_review")).alias("active_days"))
     )
+
+
+def repeat_reviewers_by_business(reviews: DataFrame) -> DataFrame:
+    """Per business: reviews, distinct reviewers, reviewers who came back (more than one
+    review of the business) and the share of its reviews written by them.
+
+    Reviews without a user are left out.  The first aggregate is keyed by (business,
+    user), so a business holding a third of all reviews is spread over many tasks and
+    summed map-side; the second sees at most one row per reviewer of a business.
+    """
+    per_pair = reviews.where(F.col("user_id").isNotNull()).groupBy("business_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    repeat = F.col("n") > 1
+    return per_pair.groupBy("business_id").agg(
+        F.sum("n").alias("reviews"),
+        F.count(F.lit(1)).alias("reviewers"),
+        F.count_if(repeat).alias("repeat_reviewers"),
+        (F.sum(F.when(repeat, F.col("n")).otherwise(0)) / F.sum("n")).alias("repeat_share"),
+    )

@@ -145,6 +145,11 @@ def user_review_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.user_review_history(t.users, t.reviews(["business_id", "user_id", "stars", "date"]))
 
 
+def repeat_reviewers_by_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.repeat_reviewers_by_business(t.reviews(["business_id", "user_id"]))
+
+
 # Entity-level outputs of the normalisation step.
 
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -525,4 +530,13 @@ SELECT u.user_id, u.name, coalesce(p.reviews, 0) AS reviews, coalesce(p.business
 FROM users u LEFT JOIN per p USING (user_id)
 """)
 
+REPEAT_REVIEWERS_BY_BUSINESS_SQL = _with("""
+, per AS (SELECT business_id, user_id, count(*) AS n FROM reviews
+          WHERE user_id IS NOT NULL GROUP BY 1, 2)
+SELECT business_id, sum(n) AS reviews, count(*) AS reviewers,
+       count(*) FILTER (WHERE n > 1) AS repeat_reviewers,
+       sum(CASE WHEN n > 1 THEN n ELSE 0 END) / sum(n) AS repeat_share
+FROM per GROUP BY business_id
+""")
+
 

@@ -170,3 +170,20 @@ def test_open_share_by_city_leaves_unknown_status_out_of_both_means(spark):
     assert (t.mean_open_stars, t.mean_closed_stars) == (4.0, 2.0)
     d = rows["dover"]
     assert (d.open_share, d.mean_open_stars, d.mean_closed_stars) == (1.0, None, None)
+
+
+def test_repeat_reviewers_by_business_counts_returning_users_only(spark):
+    from revstar.operators import analytics as A
+    reviews = spark.createDataFrame([
+        ("b1", "u1"), ("b1", "u1"), ("b1", "u1"),
+        ("b1", "u2"),
+        ("b1", None),
+        ("b2", "u1"),
+        ("b3", None),
+    ], "business_id string, user_id string")
+    rows = {r.business_id: r for r in A.repeat_reviewers_by_business(reviews).collect()}
+    assert sorted(rows) == ["b1", "b2"]
+    b1 = rows["b1"]
+    assert (b1.reviews, b1.reviewers, b1.repeat_reviewers) == (4, 2, 1)
+    assert b1.repeat_share == pytest.approx(3 / 4)
+    assert (rows["b2"].repeat_reviewers, rows["b2"].repeat_share) == (0, 0.0)

@@ -15,7 +15,7 @@ JOBS = [A.city_review_totals, A.city_star_pivot, A.all_city_star_pivot, A.busine
         A.singular_value_shares_by_state, A.review_vote_totals, S.lexicon_scores,
         S.text_to_vectors, S.class_balance, D.audit_constraints, A.category_rating_spread,
         A.friend_overlap_reviewers, A.user_review_history, A.review_length_by_stars,
-        A.open_share_by_city]
+        A.open_share_by_city, A.repeat_reviewers_by_business]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
