@@ -25,16 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4_000_000
+# Bytes of text for each block and each shard.  A block sends a row to every shard for which
+# it has keys, so shards are few: at least so many that small inputs still spread.
+BLOCK_BYTES, SHARD_BYTES, LEAST_SHARDS = 4_000_000, 16_000_000, 64
 ASK_SCHEMA = "block int, shard int, keys binary, facts binary"
 ANSWER_SCHEMA = "block int, shard int, keys binary, answers binary"
 
 
-def block_count(texts: DataFrame, text: Column, block_bytes: int = BLOCK_BYTES) -> int:
-    """Blocks for these texts: by their bytes, and at least two for each shuffle partition."""
+def block_counts(texts: DataFrame, text: Column) -> tuple[int, int]:
+    """How many blocks and shards these texts get; at least two blocks for each shuffle partition."""
     size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, -(-size // block_bytes))
+    return max(2 * partitions, -(-size // BLOCK_BYTES)), max(LEAST_SHARDS, -(-size // SHARD_BYTES))
 
 
 def block_of(n: int, *spread: Column) -> Column:

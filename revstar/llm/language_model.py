@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revstar.llm.blocks import (ASK_SCHEMA, answer, asks, block_count, block_of, distinct,
+from revstar.llm.blocks import (ASK_SCHEMA, answer, asks, block_counts, block_of, distinct,
                                 gathered)
 from revstar.llm.words import find_words, mix, text_slices
 
@@ -73,70 +73,57 @@ def distinct_keys(grams: list[tuple[np.ndarray, np.ndarray]], counted: np.ndarra
     marked.sort()
     keys = marked & ~np.uint64(1)
     firsts = distinct(keys)
-    if not len(firsts):
-        return keys, np.zeros(0, np.uint32)
     return keys[firsts], np.add.reduceat(marked & np.uint64(1), firsts).astype(np.uint32)
 
 
+def counts_by_place(grams: list[tuple[np.ndarray, np.ndarray]], counts: np.ndarray, size: int) -> list[np.ndarray]:
+    """Spread the counts of the sorted distinct keys over the places where their n-grams end."""
+    keys = np.concatenate([keys for _, keys in grams])
+    order = np.argsort(keys)
+    own = np.empty(len(keys))
+    own[order] = np.repeat(counts, np.diff(np.append(distinct(keys[order]), len(keys))))
+    found, at = [], 0
+    for ends, _ in grams:
+        found.append(np.zeros(size))
+        found[-1][ends] = own[at: at + len(ends)]
+        at += len(ends)
+    return found
+
+
 class Automaton:
-    """The part of the model that the n-grams of one block can reach."""
-
-    def __init__(self, tokens: np.ndarray, grams: list, keys: np.ndarray, counts: np.ndarray,
-                 train_tokens: int, vocabulary: int, weight: float):
-        order = len(grams)
-        # Per length: the n-gram that ends at each position, as its place in ``keys``.
-        at = np.zeros((order + 1, len(tokens)), dtype=np.int64)
-        for n, (ends, own) in enumerate(grams, 1):
-            at[n, ends] = np.searchsorted(keys, own)
-        self.token = at[1]
-        self.width = len(keys)
-        self.floor = np.log10((counts + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
-        # States and root arcs share the numbering of ``keys``; the root is state -1.
-        chance = 10.0 ** self.floor
-        target = np.full(len(keys), -1, dtype=np.int64)
-        self.fail = np.full(len(keys), -1, dtype=np.int64)
-        log_weight = self.floor.copy()
-        seen = counts > 0
-        self.arcs: dict[int, int] = {}
-        for n, (ends, _) in enumerate(grams, 1):
-            gram = at[n, ends]
-            where = np.zeros(len(keys), dtype=np.int64)
-            where[gram] = ends
-            gram = np.flatnonzero(np.bincount(gram, minlength=len(keys)))
-            where = where[gram]
-            shorter = at[n - 1, where] if n > 1 else None
-            if n > 1:
-                context = at[n - 1, where - 1]
-                chance[gram] = ((1 - weight) * chance[shorter]
-                                + weight * counts[gram] / np.maximum(counts[context], 1))
-                log_weight[gram] = np.log10(chance[gram])
-                real = seen[gram]
-                self.arcs.update(zip((context[real] * self.width + self.token[where[real]]).tolist(),
-                                     gram[real].tolist()))
-                self.fail[gram] = target[shorter]
-                target[gram] = target[shorter]
-            if n < order:
-                target[gram] = np.where(seen[gram], gram, target[gram])
-        self.begin = target
-        self.log_weight, self.target, self.fail = log_weight.tolist(), target.tolist(), self.fail.tolist()
-        self.log_back = float(np.log10(1 - weight))
+    """The part of the model that the texts of one block can reach.
+
+    A state is a context, so at any place of a text its length names it.  ``arcs`` has, for each
+    token of the block, the weight of its arc from the context of each length, root first;
+    a weight of 1 marks that there is none.
+    """
 
-    def read(self, tokens: list[int]) -> float:
-        """log10 probability of the tokens after the first, which is the begin mark."""
-        arcs, log_weight, target, fail = self.arcs.get, self.log_weight, self.target, self.fail
-        width, log_back = self.width, self.log_back
-        state, total = target[tokens[0]], 0.0
-        for token in tokens[1:]:
-            arc = token
-            while state >= 0:
-                arc = arcs(state * width + token)
-                if arc is not None:
-                    break
+    def __init__(self, counts: list[np.ndarray], train_tokens: int, vocabulary: int, weight: float):
+        """``counts[n - 1]``: how often training texts hold the n tokens up to each place."""
+        self.floor = np.log10((counts[0] + 0.5) / (train_tokens + 0.5 * (vocabulary + 1)))
+        self.known = counts[0] > 0
+        self.deepest = len(counts) - 1
+        self.log_back = float(np.log10(1 - weight))
+        self.arcs, chance = [self.floor], 10.0 ** self.floor
+        for shorter, longer in zip(counts, counts[1:]):
+            context = np.maximum(np.append(1.0, shorter[:-1]), 1.0)
+            chance = weight * longer / context + (1 - weight) * chance
+            self.arcs.append(np.where(longer > 0, np.log10(chance), 1.0))
+
+    def read(self, begin: int, end: int) -> float:
+        """log10 probability of the tokens begin + 1 .. end - 1, after the begin mark."""
+        log_back, deepest = self.log_back, self.deepest
+        depth, total = min(int(self.known[begin]), deepest), 0.0
+        places = zip(*(arcs[begin + 1: end].tolist() for arcs in self.arcs))
+        for arcs, known in zip(places, self.known[begin + 1: end].tolist()):
+            while arcs[depth] > 0:  # follow failure arcs
                 total += log_back
-                state = fail[state]
-                arc = token
-            total += log_weight[arc]
-            state = target[arc]
+                depth -= 1
+            total += arcs[depth]
+            if not known:
+                depth = 0
+            elif depth < deepest:
+                depth += 1
         return total
 
 
@@ -171,37 +158,32 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, trains: Column,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(trains, F.lit(False)).alias("trained"))
-    n = block_count(texts, F.col("text"))
+    n, shards = block_counts(texts, F.col("text"))
     train_tokens, vocabulary = corpus_size(texts)
     texts = texts.withColumn("block", block_of(n, F.col("id"), F.octet_length("text")))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    def prepare(table: pa.Table):
+    def ask(table: pa.Table) -> pa.Table:
         tokens, first = tokens_of(table["text"])
         trained = table["trained"].to_numpy().astype(np.uint64)
-        grams = ngram_keys(tokens, first, order)
-        return tokens, first, grams, *distinct_keys(grams, np.repeat(trained, np.diff(first)))
-
-    def ask(table: pa.Table) -> pa.Table:
-        *_, keys, counts = prepare(table)
-        return asks(table["block"][0].as_py(), keys, counts, n)
+        keys, counts = distinct_keys(ngram_keys(tokens, first, order), np.repeat(trained, np.diff(first)))
+        return asks(table["block"][0].as_py(), keys, counts, shards)
 
     def total(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         return np.add.reduceat(counts.astype(np.uint64), firsts)
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, first, grams, keys, _ = prepare(table)
-        counts = gathered(answers, "answers", np.uint64).astype(np.float64)
-        model = Automaton(tokens, grams, keys, counts, train_tokens, vocabulary, weight)
-        own = np.delete(model.token, first[:-1])
-        starts = first[:-1] - np.arange(table.num_rows)
-        known = np.add.reduceat((counts > 0)[own].astype(np.int64), starts)
-        base = np.add.reduceat(model.floor[own], starts)
-        scores = [model.read(model.token[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+        tokens, first = tokens_of(table["text"])
+        counts = counts_by_place(ngram_keys(tokens, first, order), gathered(answers, "answers", np.uint64), len(tokens))
+        model = Automaton(counts, train_tokens, vocabulary, weight)
+        starts = first[:-1] + 1  # the begin mark is no token
+        ranges = np.stack([starts, np.append(first[1:-1], len(tokens))], axis=1).ravel()[:-1]
         return pa.table({
             "id": table["id"], "trained": table["trained"], "n_tokens": np.diff(first) - 1,
-            "n_known": known, "train_tokens": np.full(table.num_rows, train_tokens),
-            "base_score": base, "score": pa.array(scores, pa.float64()),
+            "n_known": np.add.reduceat(model.known.astype(np.int64), ranges)[::2],
+            "train_tokens": np.full(table.num_rows, train_tokens),
+            "base_score": np.add.reduceat(model.floor, ranges)[::2],
+            "score": pa.array([model.read(a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.float64()),
         })
 
     answers = answer(texts.groupBy("block").applyInArrow(ask, ASK_SCHEMA), total, np.uint32)

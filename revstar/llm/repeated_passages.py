@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from revstar.llm.blocks import ASK_SCHEMA, answer, asks, block_count, block_of, distinct, gathered
+from revstar.llm.blocks import ASK_SCHEMA, answer, asks, block_counts, block_of, distinct, gathered
 from revstar.llm.recompression import compress, letters
 from revstar.llm.words import Words, find_words, range_hashes, text_slices
 
@@ -44,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     texts = docs.select(F.struct(*others).alias("doc"), F.col(text_col).alias("text"),
                         F.coalesce(F.col(id_col).cast("long"), F.lit(int(NOBODY))).alias("id"))
-    n = block_count(texts, F.col("text"))
+    n, shards = block_counts(texts, F.col("text"))
     texts = texts.withColumn("block", block_of(n, F.col("id"), F.octet_length("text")))
     result = (StructType().add("doc", texts.schema["doc"].dataType).add("text", StringType())
               .add("n_words", LongType()).add("n_removed", LongType()))
@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
         keys = np.sort(np.concatenate([_phrases(words, window)[0] for _, _, words in _parts(table)]))
         firsts = distinct(keys)
         often = np.minimum(np.diff(np.append(firsts, len(keys))), 2).astype(np.uint8)
-        return asks(table["block"][0].as_py(), keys[firsts], often, n)
+        return asks(table["block"][0].as_py(), keys[firsts], often, shards)
 
     def ask_windows(table: pa.Table, shared: pa.Table) -> pa.Table:
         phrases = gathered(shared, "keys", np.uint64)
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
         keys, holders = keys[order], holders[order]
         new = np.ones(len(keys), dtype=np.bool_)
         new[1:] = (keys[1:] != keys[:-1]) | (holders[1:] != holders[:-1])
-        return asks(table["block"][0].as_py(), keys[new], holders[new], n)
+        return asks(table["block"][0].as_py(), keys[new], holders[new], shards)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         keys, holders = gathered(found, "keys", np.uint64), gathered(found, "answers", np.int64)
