@@ -3,7 +3,6 @@ run inside whole-stage code generation with no Python on the executors."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,18 +65,5 @@ def star_label(stars="stars") -> Column:
 def fixed_decimals(c, digits: int = 8) -> Column:
     """A double as text with exactly ``digits`` decimals, correctly rounded from the
     double's exact binary value (as C ``printf`` does); null stays null.
-
-    Spark's own ``format_string`` rounds the shortest decimal form instead, which
-    differs near ties, so this one small formatter runs as an Arrow-batched pandas UDF.
     """
-    return _fixed_decimals_udf(digits)(col(c))
-
-
-def _fixed_decimals_udf(digits: int):
-    fmt = f"%.{digits}f"
-
-    @F.pandas_udf("string")
-    def fmt_fixed(values: pd.Series) -> pd.Series:
-        return values.map(lambda v: None if pd.isna(v) else fmt % v)
-
-    return fmt_fixed
+    return F.call_function("format_number", col(c), F.lit("0." + "0" * digits))

@@ -303,14 +303,16 @@ def rating_gap_by_business(business: DataFrame, reviews: DataFrame) -> DataFrame
 
 def yearly_city_trend(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews per city key and calendar year of the local review time, with the change
-    against the city's previous year that has reviews.  Reviews are counted per business
+    against the year before, which counts 0 when it had none; a city's first year has no change.  Reviews are counted per business
     and year first; the window runs per city over at most one row per year."""
     per_business = reviews.where(F.col("date").isNotNull()).groupBy(
         "business_id", F.year("date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
     cities = business.select("business_id", city_key("city").alias("city_key"))
     per_city = per_business.join(cities, "business_id").groupBy("city_key", "year").agg(
         F.sum("n").alias("reviews"))
-    previous = F.lag("reviews").over(Window.partitionBy("city_key").orderBy("year"))
+    order = Window.partitionBy("city_key").orderBy("year")
+    gap = F.col("year") - F.lag("year").over(order)
+    previous = F.when(gap == 1, F.lag("reviews").over(order)).when(gap > 1, 0)
     return per_city.withColumn("change", F.col("reviews") - previous)
 
 

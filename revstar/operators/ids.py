@@ -23,12 +23,10 @@ def dense_index(df: DataFrame, order_by: list, id_col: str, start: int = 0) -> D
     counts = (
         ordered.groupBy(F.spark_partition_id().alias("pid")).count().orderBy("pid").collect()
     )
-    offsets, running = [], start
+    offsets, running = [0] * (counts[-1]["pid"] + 1 if counts else 1), start
     for row in counts:
-        offsets += [F.lit(row["pid"]), F.lit(running)]
+        offsets[row["pid"]] = running
         running += row["count"]
-    if not offsets:
-        return ordered.withColumn(id_col, F.lit(None).cast("int"))
-    offset = F.element_at(F.create_map(*offsets), F.spark_partition_id())
+    offset = F.get(F.lit(offsets).cast("array<bigint>"), F.spark_partition_id())
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return ordered.withColumn(id_col, (offset + position).cast("int"))
+    return ordered.withColumn(id_col, offset + position)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from revstar.functions.columns import hash_bucket
 from revstar.operators.sentiment import evaluate
-from revstar.operators.sizing import broadcast_if_bounded
 
 FOLD_SEED = "2"
 DEFAULT_REG = 1e-3
@@ -31,11 +30,10 @@ def pooled_features(df: DataFrame, embeddings: DataFrame, dim: int, ids: str = "
     """(key, carry..., features): mean and max of the review's token vectors, pads
     skipped; a review with no tokens gets zeros.
 
-    One explode, a broadcast (size-checked) lookup of the vectors and one grouped
+    One explode, a lookup of the vectors and one grouped
     aggregate by key: a single shuffle.
     """
-    vectors = broadcast_if_bounded(
-        embeddings.select(F.col("token_id").alias("_id"), array_to_vector("vec").alias("_v")))
+    vectors = embeddings.select(F.col("token_id").alias("_id"), array_to_vector("vec").alias("_v"))
     zeros = array_to_vector(F.array_repeat(F.lit(0.0), dim))
     tokens = df.select(key, *carry, F.explode_outer(F.filter(ids, lambda x: x != 0)).alias("_id"))
     looked_up = tokens.join(vectors, "_id", "left").select(

@@ -60,7 +60,7 @@ def category_dimension(raw: DataFrame) -> DataFrame:
     """Every distinct category name, numbered from 0 in binary (code point) order."""
     names = category_names(raw).select("category_name").distinct()
     return dense_index(names, ["category_name"], "category_id").select(
-        "category_id", "category_name")
+        F.col("category_id").cast("int").alias("category_id"), "category_name")
 
 
 def category_bridge(records: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -129,22 +129,16 @@ def normalize_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataF
     return latest.select(*out)
 
 
-# Slices ending below this position use a bounded top-k per task instead of a full sort.
-TOP_K_SLICE_LIMIT = 100_000
-
-
 def row_slice(df: DataFrame, order_by: str, start: int, stop: int,
               columns: list[str] | None = None) -> DataFrame:
     """Rows at positions [start, stop) in ``order_by`` order (which must be unique), with
     the requested columns that exist (unknown names are ignored), in table column order.
 
-    A slice near the front is a bounded top-k (each task keeps at most ``stop`` rows);
-    a deeper one numbers all rows with :func:`dense_index` and filters the range.
+    Only the order key is numbered; the keys at both ends of the slice then select its rows.
     """
     keep = [c for c in df.columns if columns is None or c in columns]
     if stop <= start:
         return df.select(*keep).limit(0)
-    if stop <= TOP_K_SLICE_LIMIT:
-        return df.orderBy(order_by).offset(start).limit(stop - start).select(*keep)
-    ranked = dense_index(df, [order_by], "_pos")
-    return ranked.where((F.col("_pos") >= start) & (F.col("_pos") < stop)).select(*keep)
+    ranked = dense_index(df.select(order_by), [order_by], "_pos")
+    first, last = ranked.where((F.col("_pos") >= start) & (F.col("_pos") < stop)).agg(F.min(order_by), F.max(order_by)).first()
+    return df.where(F.col(order_by).between(first, last)).select(*keep)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from revstar.functions import lexicon_rules as R
 from revstar.functions.columns import code_points, star_label, unit_hash
-from revstar.operators.sizing import broadcast_if_bounded
 
 SPLIT_SEED = "1"
 TEST_SHARE = 0.2
@@ -67,8 +66,9 @@ def _is_caps(w: Column) -> Column:
 
 def _words(text: Column) -> Column:
     """White-space separated words, outer ASCII punctuation stripped unless that leaves
-    two characters or fewer (so emoticons survive); one-character words dropped."""
-    raw = F.split(F.coalesce(text, F.lit("")), r"\s+")
+    two characters or fewer (so emoticons survive); one-character words dropped.  Curly
+    apostrophes count as straight ones."""
+    raw = F.split(F.translate(F.coalesce(text, F.lit("")), "\u2019", "'"), r"\s+")
     stripped = F.transform(raw, lambda w: F.regexp_replace(w, _EDGE_PUNCT, ""))
     kept = F.zip_with(raw, stripped, lambda w, s: F.when(F.length(s) <= 2, w).otherwise(s))
     return F.filter(kept, lambda w: F.length(w) > 1)
@@ -94,8 +94,7 @@ def lexicon_scores(reviews: DataFrame, lexicon: DataFrame, key: str = "review_id
     """(key, neg, neu, pos, compound) per review, by the valence lexicon and its rules.
 
     Each review's words are zipped with the three words before them (array shifts,
-    linear in the review), exploded, looked up in the lexicon (a broadcast join when
-    the lexicon is proven small) and summed back per review.  When the input is
+    linear in the review), exploded, looked up in the lexicon and summed back per review.  When the input is
     already partitioned by ``key`` (the review table is), the final aggregate needs no
     extra shuffle.
     """
@@ -138,7 +137,7 @@ def lexicon_scores(reviews: DataFrame, lexicon: DataFrame, key: str = "review_id
            .when(pos1 > but_at, R.AFTER_BUT).otherwise(1.0))
     caps = F.when(mixed & F.coalesce(F.col("caps"), F.lit(False)), R.CAPS_BOOST).otherwise(0.0)
 
-    lex = broadcast_if_bounded(lexicon.select(F.col("token").alias("lw"), "valence"))
+    lex = lexicon.select(F.col("token").alias("lw"), "valence")
     scored = per_word.join(lex, "lw", "left")
     v0 = F.coalesce(F.col("valence"), F.lit(0.0))
     sign = F.signum(v0)

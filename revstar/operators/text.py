@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstar.operators.ids import dense_index
-from revstar.operators.sizing import bounded_values, broadcast_if_bounded
 
 # A token is a maximal run of letters, combining marks, digits or underscore, or any
 # other single character that is not white space.
@@ -30,14 +29,9 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame, tokens: str = "token
                       key: str = "review_id") -> DataFrame:
     """Drop every token exactly equal to a stop word; order and repeats are kept.
 
-    A word list of checked, bounded size is applied as an array filter inside each
-    row.  A longer list falls back to exploding the tokens, an anti join and a
-    regroup by ``key`` in position order.
+    The tokens are exploded, anti-joined with the list and regrouped by ``key`` (which
+    must be unique) in position order.
     """
-    words = bounded_values(stop_words, "token")
-    if words is not None:
-        stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        return df.withColumn(tokens, F.filter(tokens, lambda t: ~F.array_contains(stop, t)))
     exploded = df.select(key, F.posexplode(tokens).alias("pos", "token"))
     kept = exploded.join(stop_words.select("token"), "token", "left_anti")
     regrouped = kept.groupBy(key).agg(
@@ -66,7 +60,7 @@ def build_vocabulary(df: DataFrame, order_by: str, tokens: str = "tokens") -> Da
         .select("token", F.col("first")[order_by].alias("o"), F.col("first.pos").alias("p"))
     )
     numbered = dense_index(first, ["o", "p"], "token_id", start=len(RESERVED))
-    return reserved_vocabulary(df.sparkSession).unionByName(numbered.select("token", "token_id"))
+    return reserved_vocabulary(df.sparkSession).unionByName(numbered.select("token", F.col("token_id").cast("int").alias("token_id")))
 
 
 def encode_tokens(df: DataFrame, vocabulary: DataFrame, key: str = "review_id",
@@ -75,11 +69,11 @@ def encode_tokens(df: DataFrame, vocabulary: DataFrame, key: str = "review_id",
     2), in order; rows without tokens get an empty array.
 
     The tokens are exploded (an empty list keeps one placeholder row), looked up with
-    a join (broadcast when the vocabulary is proven small) and collected back per
+    a join and collected back per
     ``key`` in position order: one shuffle, by key.  ``carry`` columns must be
     determined by the key.
     """
-    vocab = broadcast_if_bounded(vocabulary.select("token", "token_id"))
+    vocab = vocabulary.select("token", "token_id")
     exploded = df.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
     looked_up = exploded.join(vocab, "token", "left").select(
         key, *carry, "pos",

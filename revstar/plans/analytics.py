@@ -464,8 +464,10 @@ FROM business b LEFT JOIN per p USING (business_id)
 YEARLY_CITY_TREND_SQL = _with("""
 , per AS (SELECT lower(b.city) AS city_key, CAST(year(r.date) AS INTEGER) AS year, count(*) AS reviews
           FROM reviews r JOIN business b USING (business_id) WHERE r.date IS NOT NULL GROUP BY 1, 2)
-SELECT city_key, year, reviews, reviews - lag(reviews) OVER (PARTITION BY city_key ORDER BY year) AS change
-FROM per
+SELECT city_key, year, reviews, 
+       reviews - CASE WHEN lag(year) OVER w = year - 1 THEN lag(reviews) OVER w
+                      WHEN lag(year) OVER w IS NOT NULL THEN 0 END AS change
+FROM per WINDOW w AS (PARTITION BY city_key ORDER BY year)
 """)
 CATEGORY_RATING_SPREAD_SQL = _with("""
 , pairs AS (SELECT DISTINCT business_id, category_id FROM bridge),

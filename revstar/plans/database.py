@@ -101,10 +101,7 @@ def patch_business_coordinates(spark: SparkSession, source_dir: str) -> DataFram
     """Apply the coordinate corrections to the business table as a new version; keys
     with conflicting corrections are written to a quarantine table instead."""
     t, db = ReviewTables(spark, source_dir), ReviewDatabase.for_source(spark, source_dir, NORMALIZED)
-    business = db.read("business")
-    if business is None:
-        business = db.write("business", t.business)
-    patched, conflicts = MT.patch_coordinates(business, t.raw("coord_patch"))
+    patched, conflicts = MT.patch_coordinates(t.business, t.raw("coord_patch"))
     storage.publish(conflicts, db.table_dir("coord_patch_quarantine"))
     return db.write("business", patched)
 
@@ -114,7 +111,7 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each table is committed whole; after a table commits, a marker records it for this
     input fingerprint.  A rerun (after a stop, or a second full run) skips tables
-    already committed for the same inputs and builds only the rest, so no table is
+    whose current version was built from the same inputs and builds only the rest, so no table is
     half written and no row is stored twice.
     """
     t, db = ReviewTables(spark, source_dir), ReviewDatabase.for_source(spark, source_dir)
@@ -122,6 +119,7 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
     run_key = load_key(spark, source_dir)
     builders = {
         "business": lambda: MT.patch_coordinates(t.business, t.raw("coord_patch"))[0],
+        "coord_patch_quarantine": lambda: MT.patch_coordinates(t.business, t.raw("coord_patch"))[1],
         "business_attributes": lambda: t.flags,
         "category_ref": lambda: t.dimension,
         "business_category": lambda: t.bridge,
@@ -129,9 +127,13 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
         "relationships": lambda: t.edges,
         "review": lambda: t.reviews(),
     }
-    pending = [name for name in builders
-               if not (storage.path_exists(spark, db.done_marker(name, run_key))
-                       and storage.current_version_path(spark, db.table_dir(name)))]
+
+    def is_current(name: str) -> bool:
+        marker = db.done_marker(name, run_key)
+        return storage.path_exists(spark, marker) and (
+            storage.read_text_file(spark, marker).strip() == storage.current_version_path(spark, db.table_dir(name)))
+
+    pending = [name for name in builders if not is_current(name)]
     if {"category_ref", "business_category"} & set(pending):
         t.dimension  # fix the dense category ids once, before the writers share them
 

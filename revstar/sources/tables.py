@@ -28,16 +28,17 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_word_vector_text(spark: SparkSession, path: str, dim: int) -> DataFrame:
-    """Read a word-vector text file (``word v1 ... v<dim>`` per line, white-space
-    separated) as (token, line_no, vec array<float>).
+    """Read word-vector text (``word v1 ... v<dim>`` per line, white-space separated) as
+    (token, line_no, vec array<float>).
 
-    ``line_no`` follows file order (partitions are file splits in order, and rows keep
-    their order within a split), so a repeated word can keep its last line.
+    The last ``dim`` fields are the vector and those before them the token, which may hold
+    spaces.  A line with too few fields, or with one that is no number, fails the job.
+    ``line_no`` rises along a file, so a repeated word can keep its last line.
     """
     parts = F.split(F.trim(F.col("value")), r"\s+")
     lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
-    return lines.select(
-        parts[0].alias("token"),
+    checked = F.when(F.size(parts) > dim, parts).otherwise(F.raise_error(F.concat(F.lit("not a word vector: "), F.left("value", F.lit(80)))))
+    return lines.withColumn("parts", checked).select(
+        F.array_join(F.slice("parts", 1, F.size("parts") - dim), " ").alias("token"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.slice(parts, 2, dim).cast("array<float>").alias("vec"),
-    ).where(F.size("vec") == dim)
+        F.slice("parts", -dim, dim).cast("array<float>").alias("vec"))

@@ -82,5 +82,5 @@ def test_deep_slices_use_dense_numbering_and_agree(spark):
     df = spark.range(0, 500, 1, 5).select((F.col("id") * 37 % 500).alias("k"), F.col("id").alias("v"))
     shallow = [r.k for r in N.row_slice(df, "k", 10, 20, ["k"]).collect()]
     assert shallow == list(range(10, 20))
-    deep = sorted(r.k for r in N.row_slice(df, "k", 490, N.TOP_K_SLICE_LIMIT + 1, ["k"]).collect())
+    deep = sorted(r.k for r in N.row_slice(df, "k", 490, 100_001, ["k"]).collect())
     assert deep == list(range(490, 500))

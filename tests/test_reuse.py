@@ -1,5 +1,7 @@
 """Jobs read the stored review database only when it was loaded from the same inputs."""
 
+from pyspark.sql import functions as F
+
 from revstar.operators import normalize as N
 from revstar.plans import database as D
 from revstar.plans.inputs import ReviewTables, loaded_tables
@@ -31,3 +33,15 @@ def test_changed_inputs_are_not_served_from_an_older_load(spark, scratch):
     extra.write.mode("append").parquet(source + "/review_raw.parquet")
     assert loaded_tables(spark, source) == {}
     assert ReviewTables(spark, source).reviews().count() == 6
+
+
+def test_stored_results_follow_their_inputs(spark, scratch):
+    source = write_source(spark, scratch + "/src")
+    business = spark.read.parquet(source + "/business_raw.parquet")
+    before = D.patch_business_coordinates(spark, source).count()
+    counts = sorted(D.load_review_database(spark, source).collect())
+    # A made-up business that opens later.
+    new = business.limit(1).withColumn("business_id", F.lit("late"))
+    new.write.mode("append").parquet(source + "/business_raw.parquet")
+    assert D.patch_business_coordinates(spark, source).count() == before + 1
+    assert sorted(D.load_review_database(spark, source).collect()) != counts

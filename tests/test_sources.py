@@ -34,7 +34,16 @@ def test_word_vector_text_keeps_last_line(spark, scratch):
     path = os.path.join(scratch, "vectors.txt")
     # Made-up three-dimensional vectors for the test.
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("good 0.1 0.2 0.3\n,  1 2 3\n\ngood 0.5 0.5 0.5\nshort 1 2\n")
+        fh.write("good 0.1 0.2 0.3\n,  1 2 3\n\ngood 0.5 0.5 0.5\nnew york 1 0 0\n")
     raw = tables.read_word_vector_text(spark, path, 3)
     got = {r.token: [round(x, 6) for x in r.vec] for r in latest_word_vectors(raw).collect()}
-    assert got == {"good": [0.5, 0.5, 0.5], ",": [1.0, 2.0, 3.0]}
+    assert got == {"good": [0.5, 0.5, 0.5], ",": [1.0, 2.0, 3.0], "new york": [1.0, 0.0, 0.0]}
+
+
+@pytest.mark.parametrize("line", ["short 1 2", "word 1 x 3"])
+def test_malformed_word_vector_fails(spark, scratch, line):
+    path = os.path.join(scratch, "vectors.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(f"good 0.1 0.2 0.3\n{line}\n")
+    with pytest.raises(PySparkException, match="not a word vector|CAST_INVALID_INPUT"):
+        tables.read_word_vector_text(spark, path, 3).collect()

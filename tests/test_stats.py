@@ -49,12 +49,12 @@ def test_l1_rows_have_unit_absolute_sum(spark, sf001):
         assert total == pytest.approx(1.0) or total == 0.0
 
 
-def test_student_t_p_values():
+def test_student_t_p_values(spark):
     # Two-sided critical values of Student's t: p = 0.05 at t = 2.228 with 10 dof,
     # p = 0.01 at t = 2.576 for large dof.
-    assert X.student_t_two_sided(2.228, 10) == pytest.approx(0.05, abs=2e-4)
-    assert X.student_t_two_sided(2.576, 1e6) == pytest.approx(0.01, abs=2e-4)
-    assert X.student_t_two_sided(0.0, 5) == pytest.approx(1.0)
+    assert X.student_t_two_sided(spark, 2.228, 10) == pytest.approx(0.05, abs=2e-4)
+    assert X.student_t_two_sided(spark, 2.576, 1e6) == pytest.approx(0.01, abs=2e-4)
+    assert X.student_t_two_sided(spark, 0.0, 5) == pytest.approx(1.0)
 
 
 def test_point_biserial_matches_brute_force(spark):
@@ -67,7 +67,7 @@ def test_point_biserial_matches_brute_force(spark):
     t = r * math.sqrt(198 / (1 - r * r))
     assert row.n == 200
     assert row.r == pytest.approx(r, rel=1e-9)
-    assert row.p_value == pytest.approx(X.student_t_two_sided(t, 198), rel=1e-9)
+    assert row.p_value == pytest.approx(X.student_t_two_sided(spark, t, 198), rel=1e-9)
     assert 0 < row.p_value < 0.01
 
 
@@ -104,3 +104,10 @@ def test_length_quantiles_within_rank_error(spark, sf001):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values) + 1
+
+
+def test_all_zero_and_empty_groups_have_null_shares(spark):
+    rows = spark.createDataFrame([("a", 0.0, 0.0, 0.0), ("b", 1.0, 0.0, 0.0)], "g string, x double, y double, z double")
+    got = {(r.g, r.component): r.share for r in X.singular_value_shares(rows, ["x", "y", "z"], ["g"]).collect()}
+    assert [got["a", k] for k in (1, 2, 3)] == [None] * 3 and got["b", 1] == 1.0
+    assert [r.share for r in X.singular_value_shares(rows.limit(0), ["x", "y", "z"]).collect()] == [None] * 3
