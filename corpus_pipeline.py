@@ -31,10 +31,17 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    rows = _numbered(docs)
-    verdicts = judge_texts(rows.select("row", "doc.text", "doc.lang", "doc.source"), "text", "lang", "source")
-    return rows.join(verdicts.where("kept").select("doc.row"), "row", "left_semi").select("doc.*")
+    """Drop documents that the quality rules reject.
+
+    Documents equal in text, language and source share a verdict, so these and the id find it
+    again: no copy of the texts is stored to number them.
+    """
+    verdicts = judge_texts(docs.select("doc_id", "text", "lang", "source"), "text", "lang", "source")
+    kept = verdicts.where("kept").select("doc.*", "text_key")
+    same = F.xxhash64(docs["text"]) == kept["text_key"]
+    for column in ("doc_id", "lang", "source"):
+        same &= docs[column].eqNullSafe(kept[column])
+    return docs.join(kept, same, "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
