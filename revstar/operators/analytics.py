@@ -440,3 +440,23 @@ def repeat_reviewers_by_business(reviews: DataFrame) -> DataFrame:
         F.count_if(repeat).alias("repeat_reviewers"),
         (F.sum(F.when(repeat, F.col("n")).otherwise(0)) / F.sum("n")).alias("repeat_share"),
     )
+
+
+def friend_recommendations(business: DataFrame, reviews: DataFrame, edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each user the ``k`` open businesses that most of their friends like (more than three
+    stars) and that they haven't reviewed, numbered from 1; ties go to the smaller id.
+
+    Friends are those the user lists.  Each friend counts once per business.  The join
+    grows with the likes of each user's friends; adaptive execution splits it where one
+    friend is listed by very many users.
+    """
+    friends = (edges.where("user1_id <> user2_id").distinct()
+               .select(F.col("user1_id").alias("user_id"), F.col("user2_id").alias("friend_id")))
+    likes = (reviews.where("stars > 3").select(F.col("user_id").alias("friend_id"), "business_id").distinct()
+             .join(business.where("is_open = 1").select("business_id"), "business_id", "left_semi"))
+    liked = friends.join(likes, "friend_id").groupBy("user_id", "business_id").agg(
+        F.count(F.lit(1)).alias("friends_liking"))
+    best = Window.partitionBy("user_id").orderBy(F.col("friends_liking").desc(), "business_id")
+    return (liked.join(reviews.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("user_id", "position", "business_id", "friends_liking"))

@@ -138,15 +138,16 @@ def quarantine_invalid_reviews(review_raw: DataFrame, business_raw: DataFrame,
     """(line_no, review_id, rule) for every raw line and each rule it breaks."""
     bad_business = _unknown_keys(review_raw, "business_id", business_raw, "business_id")
     bad_user = _unknown_keys(review_raw, "user_id", user_raw, "user_id")
-    lines = (review_raw.join(bad_business, "business_id", "left")
-             .join(bad_user, "user_id", "left"))
-    rules = F.array(
+    own_rules = F.array(
         F.when(F.col("stars").isNull() | ~F.col("stars").isin([1.0, 2.0, 3.0, 4.0, 5.0]), F.lit("stars")),
         F.when(parse_wall_time("date").isNull(), F.lit("date")),
         F.when(F.col("text").isNull(), F.lit("text")),
-        F.when(F.col("_bad_business_id"), F.lit("business")),
-        F.when(F.col("_bad_user_id"), F.lit("user")),
     )
+    # A line's own rules are judged before the joins, so only ids and rule names are shuffled.
+    lines = (review_raw.select("line_no", "review_id", "business_id", "user_id", own_rules.alias("_own"))
+             .join(bad_business, "business_id", "left").join(bad_user, "user_id", "left"))
+    rules = F.concat("_own", F.array(F.when(F.col("_bad_business_id"), F.lit("business")),
+                                     F.when(F.col("_bad_user_id"), F.lit("user"))))
     return lines.select("line_no", "review_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 

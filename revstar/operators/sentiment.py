@@ -222,3 +222,16 @@ def error_breakdown(results: DataFrame, prediction: str = "predictions") -> Data
         for o in OUTCOMES])
     return counts.unpivot([], OUTCOMES, "outcome", "s").select(
         "outcome", F.col("s.n").alias("reviews"), F.col("s.m").alias("avg_length"))
+
+
+def lexicon_gaps(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean stars of the reviews that hold each lower-cased token, beside its lexicon valence.
+
+    ``reviews`` has ``stars`` and ``tokens``.  A review counts once for a token however often it
+    repeats it, so very common words are summed before the shuffle; reviews without valid
+    stars are left out.
+    """
+    words = F.array_distinct(F.transform("tokens", lambda t: F.lower(t)))
+    held = reviews.where(F.col("stars").between(1, 5)).select("stars", F.explode(words).alias("token"))
+    return (held.groupBy("token").agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+            .join(lexicon.select("token", "valence"), "token", "left"))

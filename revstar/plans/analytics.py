@@ -150,6 +150,11 @@ def repeat_reviewers_by_business(spark: SparkSession, source_dir: str) -> DataFr
     return A.repeat_reviewers_by_business(t.reviews(["business_id", "user_id"]))
 
 
+def friend_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return A.friend_recommendations(t.business, t.reviews(["business_id", "user_id", "stars"]), t.edges, k)
+
+
 # Entity-level outputs of the normalisation step.
 
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -541,4 +546,25 @@ SELECT business_id, sum(n) AS reviews, count(*) AS reviewers,
 FROM per GROUP BY business_id
 """)
 
+LISTED_FRIENDS_SQL = r"""
+, users AS (SELECT DISTINCT ON (user_id) * FROM user_raw),
+friend_pieces AS (
+  SELECT user_id AS user1_id,
+         regexp_replace(unnest(string_split(friends, ',')), '^\s+|\s+$', '', 'g') AS user2_id
+  FROM users),
+edges AS (SELECT user1_id, user2_id FROM friend_pieces WHERE length(user2_id) > 0 AND user2_id <> 'None')
+"""
 
+FRIEND_RECOMMENDATIONS_SQL = _with(LISTED_FRIENDS_SQL + """
+, likes AS (SELECT DISTINCT user_id AS friend_id, business_id FROM reviews WHERE stars > 3),
+liked AS (
+  SELECT e.user1_id AS user_id, l.business_id, count(DISTINCT e.user2_id) AS friends_liking
+  FROM edges e JOIN likes l ON l.friend_id = e.user2_id
+  WHERE e.user1_id <> e.user2_id AND l.business_id IN (SELECT business_id FROM business WHERE is_open = 1)
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY friends_liking DESC, business_id) AS place
+  FROM liked l WHERE NOT EXISTS (
+    SELECT 1 FROM reviews r WHERE r.user_id = l.user_id AND r.business_id = l.business_id))
+SELECT user_id, CAST(place AS INTEGER) AS position, business_id, friends_liking FROM ranked WHERE place <= 10
+""")

@@ -170,6 +170,40 @@ def cascade_delete_city(spark: SparkSession, db: ReviewDatabase, city: str) -> D
     return spark.createDataFrame([tuple(r) for r in counts], "table_name string, rows_removed bigint")
 
 
+def delete_categories(spark: SparkSession, db: ReviewDatabase, names: DataFrame) -> DataFrame:
+    """Delete the categories named in ``names`` (``category_name``, compared exactly) and every
+    business link to them; return (table_name, rows_removed, rows_left).  Other categories
+    keep their ids, and businesses stay even without a category."""
+    tables = {n: db.read(n) for n in ("category_ref", "business_category")}
+    doomed = tables["category_ref"].join(names, "category_name", "left_semi")
+    remaining, removed = MT.cascade_delete(tables, doomed, "category_id")
+    counts = [(n, removed[n].first()["rows_removed"], db.write(n, remaining[n]).count()) for n in tables]
+    return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_left bigint")
+
+
+def delete_users(spark: SparkSession, db: ReviewDatabase, asked: DataFrame) -> DataFrame:
+    """Delete the users named in ``asked`` (``user_id``) and every friendship that names them.
+
+    A user who has reviews is refused and keeps everything; that stops no other deletion.
+    Returns a row per id: user_id, reviews, deleted, relationships_removed."""
+    users, edges = db.read("users"), db.read("relationships")
+    written = db.read("review").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    verdicts = storage.materialize(
+        asked.select("user_id").distinct().join(written, "user_id", "left")
+        .select("user_id", F.coalesce("n", F.lit(0)).alias("reviews")).withColumn("deleted", F.col("reviews") == 0))
+    gone = verdicts.where("deleted").select("user_id")
+    named = (edges.select(F.explode(F.array_distinct(F.array("user1_id", "user2_id"))).alias("user_id"))
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("named")))
+    left = edges
+    for end in ("user1_id", "user2_id"):
+        left = left.join(gone.select(F.col("user_id").alias(end)), end, "left_anti")
+    db.write("users", users.join(gone, "user_id", "left_anti"))
+    db.write("relationships", left.select(*edges.columns))
+    removed = F.when(F.col("deleted"), F.coalesce("named", F.lit(0))).otherwise(0)
+    return verdicts.join(named, "user_id", "left").select(
+        "user_id", "reviews", "deleted", removed.cast("bigint").alias("relationships_removed"))
+
+
 def audit_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ReviewTables(spark, source_dir)
     return MT.audit_constraints(t.raw("business_raw"), t.raw("user_raw"), t.raw("review_raw"), t.edges)

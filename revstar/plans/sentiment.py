@@ -164,6 +164,12 @@ def tokenize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.tokenize(reviews).select("review_id", "tokens")
 
 
+def lexicon_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words whose reviews rate otherwise than the lexicon values them, or that it lacks."""
+    t = ReviewTables(spark, source_dir)
+    return S.lexicon_gaps(T.tokenize(t.reviews(["stars", "text"])), t.raw("lexicon"))
+
+
 def remove_stop_words(spark: SparkSession, source_dir: str) -> DataFrame:
     data = SentimentData(spark, source_dir)
     return data.clean_tokens(data.tables.reviews(["text"])).select("review_id", "tokens")
@@ -396,6 +402,14 @@ UNION ALL SELECT 'all', label, count(*) FROM corpus GROUP BY 2
 
 TOKENIZE_REVIEWS_SQL = _text("SELECT review_id, tokens FROM tokens")
 
+LEXICON_GAPS_SQL = _text("""
+SELECT h.token, count(*) AS reviews, avg(h.stars) AS mean_stars, any_value(l.valence) AS valence
+FROM (SELECT DISTINCT t.review_id, r.stars, lower(t.token) AS token
+      FROM (SELECT review_id, unnest(tokens) AS token FROM tokens) t JOIN reviews r USING (review_id)
+      WHERE r.stars BETWEEN 1 AND 5) h LEFT JOIN lexicon l ON l.token = h.token
+GROUP BY h.token
+""")
+
 REMOVE_STOP_WORDS_SQL = _text("SELECT review_id, tokens FROM clean")
 
 BUILD_VOCABULARY_SQL = _text("SELECT token, CAST(token_id AS INTEGER) AS token_id FROM vocab")

@@ -187,3 +187,27 @@ def test_repeat_reviewers_by_business_counts_returning_users_only(spark):
     assert (b1.reviews, b1.reviewers, b1.repeat_reviewers) == (4, 2, 1)
     assert b1.repeat_share == pytest.approx(3 / 4)
     assert (rows["b2"].repeat_reviewers, rows["b2"].repeat_share) == (0, 0.0)
+
+
+def test_deleting_users_refuses_those_with_reviews(spark, scratch):
+    # Invented users: "a" wrote a review, "b" and "c" did not; "b" lists itself.
+    db = database.ReviewDatabase(spark, f"{scratch}/db", "users_" + scratch.rsplit("-", 1)[1].lower())
+    db.write("users", spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "user_id string"))
+    edges = [("a", "b"), ("b", "b"), ("b", "c"), ("a", "x"), ("d", "a")]
+    db.write("relationships", spark.createDataFrame(edges, "user1_id string, user2_id string"))
+    db.write("review", spark.createDataFrame([("a",), ("a",)], "user_id string"))
+    asked = spark.createDataFrame([("a",), ("b",), ("c",), ("c",)], "user_id string")
+    got = sorted(tuple(r) for r in database.delete_users(spark, db, asked).collect())
+    assert got == [("a", 2, False, 0), ("b", 0, True, 3), ("c", 0, True, 1)]
+    assert sorted(r.user_id for r in db.read("users").collect()) == ["a", "d"]
+    assert sorted(tuple(r) for r in db.read("relationships").collect()) == [("a", "x"), ("d", "a")]
+
+
+def test_deleting_a_category_twice_changes_nothing_more(spark, scratch):
+    db = database.ReviewDatabase(spark, f"{scratch}/db", "categories_" + scratch.rsplit("-", 1)[1].lower())
+    db.write("category_ref", spark.createDataFrame([(0, "Bars"), (1, "bars")], "category_id int, category_name string"))
+    db.write("business_category", spark.createDataFrame([("x", 0), ("x", 0), ("y", 1)], "business_id string, category_id int"))
+    names = spark.createDataFrame([("Bars",), ("None such",)], "category_name string")
+    first, again = ({tuple(r) for r in database.delete_categories(spark, db, names).collect()} for _ in range(2))
+    assert first == {("category_ref", 1, 1), ("business_category", 2, 1)}
+    assert again == {("category_ref", 0, 1), ("business_category", 0, 1)}

@@ -1,11 +1,15 @@
 """Physical plans of the jobs: no Cartesian products, no row-at-a-time Python, no window
 without a partition key, and scans that read only the needed columns."""
 
+import re
+
 import pytest
 
+from revstar.operators.maintain import quarantine_invalid_reviews
 from revstar.plans import analytics as A
 from revstar.plans import database as D
 from revstar.plans import sentiment as S
+from revstar.plans.inputs import ReviewTables
 
 JOBS = [A.city_review_totals, A.city_star_pivot, A.all_city_star_pivot, A.business_star_counts,
         A.search_categories, A.businesses_in_category, A.city_attributes, A.monthly_review_counts,
@@ -15,7 +19,7 @@ JOBS = [A.city_review_totals, A.city_star_pivot, A.all_city_star_pivot, A.busine
         A.singular_value_shares_by_state, A.review_vote_totals, S.lexicon_scores,
         S.text_to_vectors, S.class_balance, D.audit_constraints, A.category_rating_spread,
         A.friend_overlap_reviewers, A.user_review_history, A.review_length_by_stars,
-        A.open_share_by_city, A.repeat_reviewers_by_business]
+        A.open_share_by_city, A.repeat_reviewers_by_business, A.friend_recommendations, S.lexicon_gaps]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
@@ -42,3 +46,17 @@ def test_star_counts_read_only_needed_review_columns(spark, sf001):
     columns = {c.split("#")[0] for scan in scans for c in scan.split(",")}
     assert scans and "stars" in columns
     assert not columns & {"text", "user_id", "useful", "attributes", "categories"}
+
+
+def test_quarantine_shuffles_no_texts(spark, sf001):
+    t = ReviewTables(spark, sf001)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = quarantine_invalid_reviews(t.raw("review_raw"), t.raw("business_raw"), t.raw("user_raw"))
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set(name, before)
+    shuffled = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
