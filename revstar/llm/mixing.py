@@ -97,7 +97,8 @@ def mixed_pieces(rows: DataFrame, source_list: DataFrame, seed: int = 0) -> Data
     order = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     taken = (draws.union(last).withColumn("upto", F.sum("n").over(order)).join(quota, "source_no")
              .withColumn("begin", F.col("upto") - F.col("n")).withColumn("upto", F.least("upto", "slots"))
-             .where("begin < upto").select("shard", "source_no", "begin", "upto", "blocks"))
+             .where("begin < upto").select("shard", "source_no", "begin", "upto", "blocks")
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard"))
 
     def fill(batches):
         for batch in batches:
@@ -135,9 +136,10 @@ def source_targets(rows: DataFrame, weights: Sequence[float], share: float, most
     found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     wanted = targets([r["size"] for r in found], [weights[i % len(weights)] for i in range(len(found))], share, most)
-    return rows.sparkSession.createDataFrame(
+    # Written to a table, the list has a known size, by which Spark chooses how to join it.
+    return stored(rows.sparkSession.createDataFrame(
         [(i, r["source"], r["size"], t, r["n"]) for i, (r, t) in enumerate(zip(found, wanted))],
-        "source_no long, source string, source_size long, target double, n_rows long")
+        "source_no long, source string, source_size long, target double, n_rows long"), "sources")
 
 
 def numbered(rows: DataFrame, source_list: DataFrame) -> DataFrame:

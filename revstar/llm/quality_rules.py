@@ -131,7 +131,8 @@ def robust_shape(rows: DataFrame) -> DataFrame:
     shape = stored(start.withColumn("white", unit), "shape")
     for _ in range(STEPS):
         far = rows.join(shape, "kin").select("kin", *names, squared_distance().alias("distance"))
-        limit = far.groupBy("kin").agg(F.percentile_approx("distance", BULK, 10000).alias("limit"))
+        # Stored, its size is known to be small: joining it then moves none of the texts' rows.
+        limit = stored(far.groupBy("kin").agg(F.percentile_approx("distance", BULK, 10000).alias("limit")), "limits")
         bulk = far.join(limit, "kin").where(F.col("distance") <= F.col("limit"))
         moments = bulk.groupBy("kin").agg(
             F.array(*[F.avg(x) for x in names]).alias("centre"),
