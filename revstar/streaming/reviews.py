@@ -7,11 +7,9 @@ checkpoint folder and can be stopped and restarted at any point.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from revstar.functions.columns import city_key, utc_to_local
 from revstar.operators import normalize as N
@@ -81,56 +79,32 @@ _DELTA = T.StructType([T.StructField("city_key", T.StringType()), T.StructField(
                       + [T.StructField(p, T.LongType()) for p in PIVOT_NAMES])
 
 
-_STATE = "line_no long, business_id string, stars int"
-_MOVES = "business_id string, stars int, sign int"
-
-
-def _latest_version_moves(key, batches, state):
-    """Per review_id: compare the newest line of this batch with the stored version.
-
-    When the new line is later, emit -1 for the stored (business, stars), +1 for the
-    new one, and keep the new version in the state.  Lines older than the stored
-    version change nothing.
-    """
-    best = None
-    for pdf in batches:
-        if len(pdf):
-            row = pdf.loc[pdf["line_no"].idxmax()]
-            if best is None or row["line_no"] > best["line_no"]:
-                best = row
-    moves = []
-    if best is not None:
-        previous = state.get if state.exists else None
-        if previous is None or int(best["line_no"]) > previous[0]:
-            if previous is not None:
-                moves.append((previous[1], previous[2], -1))
-            stars = None if pd.isna(best["stars"]) else int(best["stars"])
-            moves.append((best["business_id"], stars, 1))
-            state.update((int(best["line_no"]), best["business_id"], stars))
-    yield pd.DataFrame(moves, columns=["business_id", "stars", "sign"]).astype(
-        {"stars": "Int64", "sign": "int32"})
-
-
 def city_star_counts_stream(spark: SparkSession, source: str, business: DataFrame, home: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per city key, 1..5-star totals over the latest version of every review.
 
-    The latest version of each review lives in Spark's state store (checkpointed with
-    the query), keyed by review_id; each batch emits -1 for a replaced version and +1
-    for the new one, so an edit moves a review between columns, and the work per batch
-    grows with the batch, not with the history.  Totals are the sums of the moves.
+    Spark's state store keeps the versions of each review, stamped with the time of the batch
+    that brought them.  A batch sees the reviews it touched: -1 for the version that counted
+    before it and +1 for the latest, so an edit moves a review between columns, and the work
+    per batch grows with the batch, not with the history.  Totals are the sums of the moves.
     """
     log = BatchLog(spark, f"{home}/log")
     cities = business.select("business_id", city_key("city").alias("city_key"))
-    lines = review_stream(spark, source, max_files_per_trigger).select(
-        "review_id", "line_no", "business_id", F.col("stars").cast("int").alias("stars"))
-    moves = lines.groupBy("review_id").applyInPandasWithState(
-        _latest_version_moves, _MOVES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    versions = (review_stream(spark, source, max_files_per_trigger)
+                .select("review_id", "line_no", "business_id", F.col("stars").cast("int").alias("stars"),
+                        F.current_timestamp().alias("seen"))
+                .groupBy("review_id")
+                .agg(F.collect_list(F.struct("line_no", "business_id", "stars", "seen")).alias("versions")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        deltas = batch.join(cities, "business_id").groupBy("city_key").agg(
+        now = F.array_max(F.transform("versions", lambda v: v["seen"]))
+        before = F.array_max(F.filter("versions", lambda v: v["seen"] < F.col("now")))
+        moves = batch.withColumn("now", now).select(F.explode(F.array(
+            F.struct(before.alias("version"), F.lit(-1).alias("sign")),
+            F.struct(F.array_max("versions").alias("version"), F.lit(1).alias("sign")))).alias("move"))
+        deltas = moves.select("move.version.*", "move.sign").join(cities, "business_id").groupBy("city_key").agg(
             F.sum("sign").cast("bigint").alias("n"),
             *[F.sum(F.when(F.col("stars") == k, F.col("sign")).otherwise(0)).cast("bigint").alias(p)
               for k, p in zip(STAR_VALUES, PIVOT_NAMES)])
@@ -138,7 +112,7 @@ def city_star_counts_stream(spark: SparkSession, source: str, business: DataFram
         log.write(attempt, "delta", deltas)
         log.commit(batch_id, attempt)
 
-    _run(moves, store, f"{home}/checkpoint")
+    _run(versions, store, f"{home}/checkpoint", output_mode="update")
     totals = log.read("delta", _DELTA).groupBy("city_key").agg(
         F.sum("n").alias("n"), *[F.sum(p).alias(p) for p in PIVOT_NAMES])
     return totals.where(F.col("n") > 0).select("city_key", *PIVOT_NAMES)

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from revstar.operators import normalize as N
+from revstar.plans import sentiment, streams
 from revstar.plans.inputs import ReviewTables
 from revstar.streaming import reviews as R
 from tests import oracle
@@ -68,3 +69,14 @@ def test_daily_counts_accept_late_lines(spark, sf001, scratch):
     from revstar.plans.streams import STREAM_DAILY_REVIEW_COUNTS_SQL
     oracle.assert_same(got, STREAM_DAILY_REVIEW_COUNTS_SQL, sf001)
     assert got.where(F.col("reviews") < 1).count() == 0
+
+
+def test_lexicon_scores_resume_and_equal_the_batch_job(spark, sf001):
+    first = _sorted(streams.stream_lexicon_scores(spark, sf001))
+    home = streams.stream_home(spark, "stream_lexicon_scores", sf001, "lexicon")
+    batches = os.listdir(os.path.join(home, "log", "_commits"))
+    assert _sorted(streams.stream_lexicon_scores(spark, sf001)) == first
+    # The second start found nothing new to read.
+    assert os.listdir(os.path.join(home, "log", "_commits")) == batches
+    batch = sentiment.lexicon_scores(spark, sf001)
+    assert _sorted(batch.select("review_id", "neg", "neu", "pos", "compound")) == first
