@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revstar.operators import analytics as A
 from revstar.operators import maintain as MT
 from revstar.plans.analytics import with_normalized_views
-from revstar.plans.inputs import ReviewTables, load_key
+from revstar.plans.inputs import JsonExports, ReviewTables, load_key
 from revstar.schemas import REVIEW_COLUMNS, REVIEW_TABLE
 from revstar.sources import files, jdbc, layout, storage
 
@@ -97,6 +97,15 @@ def normalize_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return db.write("review", t.reviews())
 
 
+def load_json_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every normalised table of a site's JSON-lines exports; return the review table."""
+    t, db = JsonExports(spark, folder), ReviewDatabase.for_source(spark, folder, NORMALIZED)
+    tables = _business_outputs(t) | {"users": t.users, "relationships": t.edges}
+    for name, df in tables.items():
+        db.write(name, df)
+    return db.write("review", t.reviews().drop("line_no"))
+
+
 def patch_business_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the coordinate corrections to the business table as a new version; keys
     with conflicting corrections are written to a quarantine table instead."""

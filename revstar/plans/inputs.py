@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from revstar.operators import normalize as N
-from revstar.schemas import REVIEW_COLUMNS
+from revstar.schemas import RAW_SCHEMAS, REVIEW_COLUMNS
 from revstar.sources import storage
-from revstar.sources.tables import read_table
+from revstar.sources.tables import line_position, read_json_lines, read_table
 
 # Raw tables the stored review database is built from.
 LOAD_INPUTS = ["business_raw", "user_raw", "review_raw", "coord_patch"]
@@ -112,3 +112,17 @@ class ReviewTables:
                     if c in ("review_id", "line_no") or columns is None or c in columns]
             return stored.select(*keep)
         return N.normalize_reviews(self.raw("review_raw"), columns)
+
+
+class JsonExports(ReviewTables):
+    """The same views over a site's exports: JSON lines in ``<table>.json``, a file or a folder.
+
+    Review lines carry no number.  Their order in the files says which version is the latest.
+    """
+
+    stored: dict[str, str] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        path, fields = f"{self.source_dir.rstrip('/')}/{name}.json", RAW_SCHEMAS[name].fields
+        lines = read_json_lines(self.spark, path, type(RAW_SCHEMAS[name])([f for f in fields if f.name != "line_no"]))
+        return lines.withColumn("line_no", line_position()) if "line_no" in RAW_SCHEMAS[name].names else lines

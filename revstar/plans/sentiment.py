@@ -23,6 +23,7 @@ from revstar.operators import text as T
 from revstar.plans.analytics import with_normalized_views as _with
 from revstar.plans.inputs import ReviewTables
 from revstar.sources import storage
+from revstar.sources.tables import read_word_vector_text
 
 MAX_LEN = 200
 STEPS = 20
@@ -194,6 +195,11 @@ def text_to_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return SentimentData(spark, source_dir).text_vectors
 
 
+def load_word_vector_text(spark: SparkSession, path: str, dim: int) -> DataFrame:
+    """Pretrained vectors from the text files in which they are published, one per token."""
+    return T.latest_word_vectors(read_word_vector_text(spark, path, dim))
+
+
 def read_word_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return SentimentData(spark, source_dir).word_vectors
 

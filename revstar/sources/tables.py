@@ -1,6 +1,6 @@
 """Readers for the raw input tables, always with their declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revstar.schemas import RAW_SCHEMAS
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def line_position() -> Column:
+    """Sorts the lines of text files as they stand: by file name, then by place in the file."""
+    return F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read UTF-8 JSON lines with an explicit schema; malformed lines fail the job.
 
@@ -28,17 +33,16 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_word_vector_text(spark: SparkSession, path: str, dim: int) -> DataFrame:
-    """Read word-vector text (``word v1 ... v<dim>`` per line, white-space separated) as
+    """Read word-vector text (``word v1 ... v<dim>`` per line, single spaces between) as
     (token, line_no, vec array<float>).
 
-    The last ``dim`` fields are the vector and those before them the token, which may hold
-    spaces.  A line with too few fields, or with one that is no number, fails the job.
-    ``line_no`` rises along a file, so a repeated word can keep its last line.
+    The last ``dim`` fields are the vector.  What stands before them is the token, unchanged,
+    even if it holds spaces.  A line with too few fields, or with one that is no number, fails
+    the job.  ``line_no`` sorts lines by file name and place, so a repeated word can keep its last.
     """
-    parts = F.split(F.trim(F.col("value")), r"\s+")
-    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
-    checked = F.when(F.size(parts) > dim, parts).otherwise(F.raise_error(F.concat(F.lit("not a word vector: "), F.left("value", F.lit(80)))))
-    return lines.withColumn("parts", checked).select(
-        F.array_join(F.slice("parts", 1, F.size("parts") - dim), " ").alias("token"),
-        F.monotonically_increasing_id().alias("line_no"),
+    parts = F.split("value", " ")
+    checked = F.when(F.size(parts) > dim, parts).otherwise(
+        F.raise_error(F.concat(F.lit("not a word vector: "), F.left("value", F.lit(80)))))
+    return spark.read.text(path).select(checked.alias("parts"), line_position().alias("line_no")).select(
+        F.array_join(F.slice("parts", 1, F.size("parts") - dim), " ").alias("token"), "line_no",
         F.slice("parts", -dim, dim).cast("array<float>").alias("vec"))
