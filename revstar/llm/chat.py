@@ -2,8 +2,8 @@
 
 Each turn is marked as ``<|role|>`` + line feed + text + ``<|end|>`` + line feed.  Strings that
 steer a model are broken up with a backslash inside texts, so a text can't pose as a turn;
-``unescaped`` restores it.  Long conversations become several windows.  Prefix sums of the
-turns' tokens say where windows end, always between turns.  Every window after the first
+``unescaped`` restores it.  A conversation that fits the budget is one window, a longer one
+becomes several.  Prefix sums of the turns' tokens say where they end, always between turns.  Every window after the first
 begins with the conversation's system turn and its last few turns again, as far as they fit
 the history's share.  Only texts of assistant turns that the window doesn't repeat count for
 the loss, so each is learned once.
@@ -54,6 +54,7 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
     half = (budget - history) // 2
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     head = F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>\n"))
     rows = turns.select(F.col(conv).alias("conv_id"), F.col(turn).alias("turn"),
                         F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -61,18 +62,22 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
             .withColumn("tokens", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + MARK_TOKENS)
             .withColumn("marked", F.concat("head", "body", F.lit(END)))
             .withColumn("place", F.row_number().over(order)))
-    # Turns over half the room stand alone.  The others go where their end falls when the room
-    # is cut into halves, so a window has half the room and the rest of its first turn at most.
+    # Only conversations over the budget are cut.  Their turns over half the room stand alone.  The
+    # others go where their end falls when the room is cut into halves, so a window has half the
+    # room and the rest of its first turn at most.
     alone = F.col("tokens") > half
     told = F.struct("place", "marked", "tokens", "role")
-    rows = (rows.withColumn("long_ones", F.sum(alone.cast("long")).over(so_far))
+    rows = (rows.withColumn("total", F.sum("tokens").over(throughout))
+            .withColumn("long_ones", F.sum(alone.cast("long")).over(so_far))
             .withColumn("short_sum", F.sum(F.when(alone, 0).otherwise(F.col("tokens"))).over(so_far))
             .withColumn("chars", F.sum(F.length("marked")).over(so_far) - F.length("marked"))
             .withColumn("system", F.first(F.when((F.col("place") == 1) & (F.col("role") == "system"), told),
                                           ignorenulls=True).over(so_far))
             .withColumn("before", F.array(*[F.lag(told, k).over(order) for k in range(HISTORY_TURNS, 0, -1)])))
-    spot = F.when(alone, F.struct((2 * F.col("long_ones") - 1).alias("a"), F.lit(0).cast("long").alias("b"))).otherwise(
-        F.struct((2 * F.col("long_ones")).alias("a"), F.floor((F.col("short_sum") - 1) / half).alias("b")))
+    none = F.lit(0).cast("long")
+    spot = (F.when(F.col("total") <= budget, F.struct(none.alias("a"), none.alias("b")))
+            .when(alone, F.struct((2 * F.col("long_ones") - 1).alias("a"), none.alias("b")))
+            .otherwise(F.struct((2 * F.col("long_ones")).alias("a"), F.floor((F.col("short_sum") - 1) / half).alias("b"))))
     own = F.struct("place", "marked", "chars", (F.col("role") == "assistant").alias("learned"),
                    F.length("head").alias("skip"), F.length("body").alias("size"))
     spans = (rows.withColumn("spot", spot).groupBy("conv_id", "spot")

@@ -147,6 +147,16 @@ def test_long_conversations_keep_every_turn_once(spark):
     assert all(len(w.formatted.split()) <= 1024 for w in windows if "t6 " not in w.formatted)
 
 
+def test_conversations_within_the_budget_stay_whole(spark):
+    # Made-up chat turns; with the marks, conversation 1 has exactly 1024 tokens and 2 has one more.
+    sizes = {1: [500, 100, 300, 108], 2: [500, 100, 300, 109]}
+    turns = [(c, t, ["user", "assistant"][t % 2], f"t{t} " * n) for c, own in sizes.items() for t, n in enumerate(own)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = {c: format_conversations(df).where(F.col("conv_id") == c).collect() for c in sizes}
+    assert len(windows[1]) == 1 and windows[1][0].n_repeated == 0 and len(windows[1][0].mask) == 2
+    assert len(windows[2]) > 1
+
+
 def test_quality_rules_reject_outliers_only(spark):
     rng = np.random.default_rng(1)
     plain = [" ".join("".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(150)) for _ in range(60)]
