@@ -4,8 +4,8 @@ Each turn is marked as ``<|role|>`` + line feed + text + ``<|end|>`` + line feed
 steer a model are broken up with a backslash inside texts, so a text can't pose as a turn;
 ``unescaped`` restores it.  A conversation that fits the budget is one window, a longer one
 becomes several.  Prefix sums of the turns' tokens say where they end, always between turns.  Every window after the first
-begins with the conversation's system turn and its last few turns again, as far as they fit
-the history's share.  Only texts of assistant turns that the window doesn't repeat count for
+begins with the conversation's system turn again, and with as many of the turns before it as
+the budget leaves room for.  Only texts of assistant turns that the window doesn't repeat count for
 the loss, so each is learned once.
 
 DataFrame functions do all of it.
@@ -20,7 +20,6 @@ END = "<|end|>\n"
 # Strings with a meaning to chat models: the marks used here, and those of other templates.
 CONTROL = ["<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
 MARK_TOKENS = 4  # tokens a turn has besides its words
-HISTORY_TURNS = 2
 
 
 def broken(control: str) -> str:
@@ -46,12 +45,12 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
     ``n_repeated`` (turns at its start that an earlier window has) and ``mask`` (``start`` and
     ``length`` in characters of each text that counts for the loss).
 
-    A window has at most ``budget`` tokens (words and marks) besides a longer system turn,
-    or a single turn that is longer by itself: turns are never cut.  Rows with equal turn
+    A window has at most ``budget`` tokens (words and marks), unless a single turn and the system
+    turn are longer: turns are never cut.  When a conversation is cut, ``history`` tokens of a
+    window are left to repeated turns, the system turn included, unless a single turn needs them.  Rows with equal turn
     numbers are ordered by role and text, repeated rows are turns of their own, a null role
     or text is empty, and rows with a null conversation id form one conversation.
     """
-    half = (budget - history) // 2
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     throughout = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -64,33 +63,38 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
             .withColumn("place", F.row_number().over(order)))
     # Only conversations over the budget are cut.  Their turns over half the room stand alone.  The
     # others go where their end falls when the room is cut into halves, so a window has half the
-    # room and the rest of its first turn at most.
+    # room and the rest of its first turn at most.  A system turn over the history's share takes
+    # from the room, unless it exceeds the budget by itself.
+    told = F.struct("place", "marked", "tokens")
+    lead_tokens = F.coalesce("system.tokens", F.lit(0))
+    kept_free = F.when(lead_tokens < budget, F.greatest(lead_tokens, F.lit(history))).otherwise(history)
+    half = F.greatest(F.floor((budget - kept_free) / 2), F.lit(1))
     alone = F.col("tokens") > half
-    told = F.struct("place", "marked", "tokens", "role")
     rows = (rows.withColumn("total", F.sum("tokens").over(throughout))
-            .withColumn("long_ones", F.sum(alone.cast("long")).over(so_far))
-            .withColumn("short_sum", F.sum(F.when(alone, 0).otherwise(F.col("tokens"))).over(so_far))
+            .withColumn("until", F.sum("tokens").over(so_far))
             .withColumn("chars", F.sum(F.length("marked")).over(so_far) - F.length("marked"))
             .withColumn("system", F.first(F.when((F.col("place") == 1) & (F.col("role") == "system"), told),
                                           ignorenulls=True).over(so_far))
-            .withColumn("before", F.array(*[F.lag(told, k).over(order) for k in range(HISTORY_TURNS, 0, -1)])))
+            .withColumn("long_ones", F.sum(alone.cast("long")).over(so_far))
+            .withColumn("short_sum", F.sum(F.when(alone, 0).otherwise(F.col("tokens"))).over(so_far)))
     none = F.lit(0).cast("long")
     spot = (F.when(F.col("total") <= budget, F.struct(none.alias("a"), none.alias("b")))
             .when(alone, F.struct((2 * F.col("long_ones") - 1).alias("a"), none.alias("b")))
             .otherwise(F.struct((2 * F.col("long_ones")).alias("a"), F.floor((F.col("short_sum") - 1) / half).alias("b"))))
     own = F.struct("place", "marked", "chars", (F.col("role") == "assistant").alias("learned"),
-                   F.length("head").alias("skip"), F.length("body").alias("size"))
+                   F.length("head").alias("skip"), F.length("body").alias("size"), "tokens", "until")
+    near = Window.partitionBy("conv_id").orderBy("until").rangeBetween(-budget, -1)
     spans = (rows.withColumn("spot", spot).groupBy("conv_id", "spot")
-             .agg(F.sort_array(F.collect_list(own)).alias("own"),
-                  F.min_by(F.struct("system", "before"), "place").alias("past")))
-    # The system turn is repeated unless it is in the window; then the latest turns that fit.
-    past = F.filter("past.before", lambda t: t.isNotNull() & ~t["place"].eqNullSafe(F.col("past.system.place")))
-    last_two = F.aggregate(past, F.lit(0).cast("long"), lambda total, t: total + t["tokens"])
-    recent = (F.when(last_two <= history, past)
-              .otherwise(F.filter(F.slice(past, -1, 1), lambda t: t["tokens"] <= history)))
-    lead = F.filter(F.array("past.system"), lambda t: t.isNotNull() & (t["place"] < F.col("own")[0]["place"]))
-    spans = spans.withColumn("again", F.transform(F.concat(lead, F.when(F.size(past) > 0, recent).otherwise(past)),
-                                                  lambda t: t["marked"]))
+             .agg(F.sort_array(F.collect_list(own)).alias("own"), F.max("until").alias("until"),
+                  F.min_by("system", "place").alias("system"))
+             .withColumn("past", F.flatten(F.collect_list("own").over(near))))
+    # The system turn is repeated unless it is in the window; then the latest turns from which on
+    # all fits the budget.
+    lead = F.filter(F.array(F.col("system")), lambda t: t.isNotNull() & (t["place"] < F.col("own")[0]["place"]))
+    recent = F.filter("past", lambda t: ~t["place"].eqNullSafe(F.col("system.place"))
+                      & (F.col("until") - t["until"] + t["tokens"] + lead_tokens <= budget))
+    spans = spans.withColumn("again", F.concat(F.transform(lead, lambda t: t["marked"]),
+                                               F.transform(recent, lambda t: t["marked"])))
     spans = spans.withColumn("prefix", F.array_join("again", ""))
     shift = F.length("prefix") - F.col("own")[0]["chars"]
     mask = F.transform(F.filter("own", lambda t: t["learned"]),

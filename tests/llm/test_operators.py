@@ -144,7 +144,22 @@ def test_long_conversations_keep_every_turn_once(spark):
     assert got[2].n_turns == 2 and got[None].loss_chars == 5
     windows = format_conversations(df).where("conv_id = 1").orderBy("window").collect()
     assert len(windows) > 1 and all(w.formatted.startswith("<|system|>\nbe brief") for w in windows)
-    assert all(len(w.formatted.split()) <= 1024 for w in windows if "t6 " not in w.formatted)
+    assert all(len(w.formatted.split()) <= 1024 for w in windows)
+    # Each window repeats as many of the turns before it as fit; a turn has 4 tokens besides its words.
+    tokens = [len(t.split()) + 4 for _, _, _, t in turns[:20]]
+    ends = [w.window - 1 for w in windows[1:]] + [20]
+    for w, end in zip(windows[1:], ends[1:]):
+        first = w.window - w.n_repeated  # place of the earliest repeated turn besides the system turn, from 0
+        assert tokens[0] + sum(tokens[first: end]) <= 1024
+        assert first == 1 or tokens[0] + sum(tokens[first - 1: end]) > 1024
+
+
+def test_long_system_turns_take_from_the_room(spark):
+    # Made-up chat turns.
+    turns = [(1, 0, "system", "rule " * 600)] + [(1, t, ["user", "assistant"][t % 2], f"t{t} " * 90) for t in range(1, 20)]
+    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert all(len(w.formatted.split()) <= 1024 and w.formatted.startswith("<|system|>\nrule") for w in windows)
+    assert sum(len(w.mask) for w in windows) == 10
 
 
 def test_conversations_within_the_budget_stay_whole(spark):
