@@ -16,11 +16,14 @@ for N tokens of V kinds; V + 1 leaves room for the unknown token.  So a failure
 weighs log(1 - weight), and the arc of a seen n-gram its whole interpolated sum.
 
 Each block of texts asks for the counts of its own n-grams only (see ``blocks``), so no
-task ever holds the whole model, however large the corpus is.
+task ever holds the whole model, however large the corpus is.  The shards are asked in rounds,
+as all n-grams of all blocks take several times the disk of the texts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +31,10 @@ from pyspark.sql import functions as F
 
 from revstar.llm.blocks import (ASK_SCHEMA, answer, asks, block_counts, block_of, distinct,
                                 gathered)
+from revstar.llm.components import freed_shuffles, stored
 from revstar.llm.words import find_words, mix, text_slices
 
+ROUNDS = 2
 BEGIN, END = np.uint64(0x51ED270B0A1F3C6D), np.uint64(0x2545F4914F6CDD1D)
 
 SCORE_SCHEMA = ("id {id}, trained boolean, n_tokens long, n_known long, train_tokens long, "
@@ -131,12 +136,17 @@ def corpus_size(texts: DataFrame) -> tuple[int, int]:
     """Tokens and distinct tokens of the training texts, end marks included."""
     def kinds(batches):
         for batch in batches:
-            tokens, first = tokens_of(batch.column(0))
-            tokens = np.sort(np.delete(tokens, first[:-1]))
-            firsts = distinct(tokens)
+            held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            for at in range(0, batch.num_rows, 1000):  # all tokens of a batch would take much memory
+                tokens, first = tokens_of(pa.chunked_array([batch.column(0).slice(at, 1000)]))
+                own, n = np.unique(np.delete(tokens, first[:-1]), return_counts=True)
+                held, counts = np.append(held, own), np.append(counts, n)
+            order = np.argsort(held)
+            held, counts = held[order], counts[order]
+            firsts = distinct(held)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[firsts].view(np.int64)), pa.array(np.diff(np.append(firsts, len(tokens))))],
-                names=["token", "n"])
+                [pa.array(held[firsts].view(np.int64)),
+                 pa.array(np.add.reduceat(counts, firsts) if len(firsts) else counts)], names=["token", "n"])
 
     found = (texts.where("trained").select("text").mapInArrow(kinds, "token long, n long")
              .groupBy("token").agg(F.sum("n").alias("n"))
@@ -145,7 +155,7 @@ def corpus_size(texts: DataFrame) -> tuple[int, int]:
 
 
 def score_texts(docs: DataFrame, id_col: str, text_col: str, trains: Column,
-                order: int = 2, weight: float = 0.3) -> DataFrame:
+                order: int = 3, weight: float = 0.3) -> DataFrame:
     """Score every text under the model learned from the rows where ``trains`` holds.
 
     Returns a row per input row: ``id``, ``trained``, ``n_tokens`` (words and the end),
@@ -159,7 +169,9 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, trains: Column,
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(trains, F.lit(False)).alias("trained"))
     n, shards = block_counts(texts, F.col("text"))
-    train_tokens, vocabulary = corpus_size(texts)
+    n *= max(order - 1, 1)  # long n-grams seldom repeat: blocks of less text hold as many keys
+    with freed_shuffles(docs.sparkSession):
+        train_tokens, vocabulary = corpus_size(texts)
     texts = texts.withColumn("block", block_of(n, F.col("id"), F.octet_length("text")))
     id_type = texts.schema["id"].dataType.simpleString()
 
@@ -186,7 +198,10 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, trains: Column,
             "score": pa.array([model.read(a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.float64()),
         })
 
-    answers = answer(texts.groupBy("block").applyInArrow(ask, ASK_SCHEMA), total, np.uint32)
+    asked = texts.groupBy("block").applyInArrow(ask, ASK_SCHEMA)
+    with freed_shuffles(docs.sparkSession):
+        answers = reduce(DataFrame.union, [stored(answer(asked.where(F.col("shard") % ROUNDS == i), total, np.uint32), "answers")
+                                           for i in range(ROUNDS)])
     return (texts.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(read, SCORE_SCHEMA.format(id=id_type)))
 

@@ -102,6 +102,13 @@ def test_language_model_matches_counters(spark):
             assert math.isclose(r.score, score, rel_tol=1e-9, abs_tol=1e-9), (order, r)
 
 
+def test_scores_use_two_words_of_context(spark):
+    # Made-up texts: only the word before "b" tells whether "c" or "d" follows.
+    docs = [(i, t, None, None, None, None) for i, t in enumerate(["a b c", "x b d"] * 10 + ["a b c", "a b d"])]
+    got = {r.id: r.score for r in score_texts(spark.createDataFrame(docs, SCHEMA), "doc_id", "text", F.col("doc_id") < 20).collect()}
+    assert got[20] > got[21] + 0.1
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(none, "doc_id", "text").count() == 0
