@@ -63,9 +63,12 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints at most ``distance`` bits apart.
 
     ``prints`` has one column ``print`` of distinct fingerprints as signed longs.  Fingerprints
-    that share a variant are each linked to the smallest of them, not to one another.
+    that share a variant are each linked to one of them, not to one another.
+
+    With an odd distance of 2r - 1, two that are r bits from a variant may be one bit too far
+    apart.  So all are linked to one that is at most r - 1 bits from it, which is near to each;
+    any two near fingerprints share a variant that is so close to one of them.
     """
-    # With an odd distance the variants reach one bit further than needed, so all links are verified.
     radius = (distance + 1) // 2
     total = prints.count() * sum(comb(64, r) for r in range(radius + 1))
     lead = max(4, min(24, int(np.ceil(np.log2(max(total, 1) / GROUP_VARIANTS + 1)))))
@@ -98,12 +101,13 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
         at = np.minimum(np.searchsorted(met, variants), max(len(met) - 1, 0))
         shared = met[at] == variants if len(met) else np.zeros(len(variants), dtype=np.bool_)
         variants, makers = variants[shared], makers[shared]
-        order = np.lexsort((makers, variants))
+        far = np.bitwise_count(variants ^ makers) > distance - radius
+        order = np.lexsort((makers, far, variants))
         variants, makers = variants[order], makers[order]
         firsts = distinct(variants)
-        smallest = np.repeat(makers[firsts], np.diff(np.append(firsts, len(variants)))) if len(firsts) else makers
-        near = (smallest != makers) & (np.bitwise_count(smallest ^ makers) <= distance)
-        a, b = spanning_links(smallest[near], makers[near])
+        hubs = np.repeat(makers[firsts], np.diff(np.append(firsts, len(variants)))) if len(firsts) else makers
+        near = (hubs != makers) & (np.bitwise_count(hubs ^ makers) <= distance)
+        a, b = spanning_links(hubs[near], makers[near])
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return (prints.mapInArrow(deal, "lead int, print long").groupBy("lead")

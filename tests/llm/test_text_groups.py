@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import xxhash
 
+from revstar.llm.components import connected_components
 from revstar.llm.language_model import score_texts
 from revstar.llm.repeated_passages import remove_repeated_passages
-from revstar.llm.simhash import near_duplicates
+from revstar.llm.simhash import near_duplicates, near_links
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +68,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.id: (r.fingerprint % (1 << 64), r.component_id) for r in got} == {i: (prints[i], group[i]) for i in prints}
 
 
+def test_odd_distances_link_all_near_fingerprints(spark):
+    rng = np.random.default_rng(7)
+    some = [int(x) for x in rng.integers(0, 1 << 62, 6)]
+    some += [x ^ sum(1 << int(b) for b in rng.choice(12, n, replace=False)) for x in some for n in (1, 2, 3, 4, 4, 5)]
+    for distance, prints in ((1, [4, 9, 12, 13]), (3, sorted(set(some)))):
+        group = {a: a for a in prints}
+        for _ in prints:
+            group = {a: min(group[b] for b in prints if (a ^ b).bit_count() <= distance) for a in prints}
+        links = near_links(spark.createDataFrame([(a,) for a in prints], "print long"), distance)
+        found = {r.node: r.component for r in connected_components(links).collect()}
+        assert {a: found.get(a, a) for a in prints} == group
+
+
 def reference_scores(docs, order, weight):
     """The same model written out with counters over whole tokens."""
     tokens = {i: ["<s>", *WORD.findall((t or "").lower()), "</s>"] for i, t, *_ in docs}
