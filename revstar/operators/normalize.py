@@ -132,7 +132,8 @@ def normalize_reviews(raw: DataFrame, columns: list[str] | None = None) -> DataF
 def row_slice(df: DataFrame, order_by: str, start: int, stop: int,
               columns: list[str] | None = None) -> DataFrame:
     """Rows at positions [start, stop) in ``order_by`` order (which must be unique), with
-    the requested columns that exist (unknown names are ignored), in table column order.
+    the requested columns that exist (unknown names are ignored), in table column order;
+    rows come in ``order_by`` order.
 
     Only the order key is numbered; the keys at both ends of the slice then select its rows.
     """
@@ -141,4 +142,4 @@ def row_slice(df: DataFrame, order_by: str, start: int, stop: int,
         return df.select(*keep).limit(0)
     ranked = dense_index(df.select(order_by), [order_by], "_pos")
     first, last = ranked.where((F.col("_pos") >= start) & (F.col("_pos") < stop)).agg(F.min(order_by), F.max(order_by)).first()
-    return df.where(F.col(order_by).between(first, last)).select(*keep)
+    return df.where(F.col(order_by).between(first, last)).orderBy(order_by).select(*keep)
