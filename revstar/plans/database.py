@@ -61,7 +61,7 @@ class ReviewDatabase:
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Append rows by column name (creating the table when absent) and return it."""
-        storage.append_version(df, self.table_dir(table))
+        storage.append_rows(df, self.table_dir(table))
         self.register(table)
         return self.read(table)
 
@@ -168,13 +168,15 @@ def load_review_database(spark: SparkSession, source_dir: str) -> DataFrame:
 def cascade_delete_city(spark: SparkSession, db: ReviewDatabase, city: str) -> DataFrame:
     """Delete the businesses of ``city`` (lower-cased match) and their dependent rows from
     business, business_attributes, business_category and review; write the new versions
-    and return (table_name, rows_removed).  Users and relationships are untouched."""
+    and return (table_name, rows_removed).  Users and relationships are untouched.
+
+    Businesses are written last: after a stop on the way they still name what must go."""
     names = ["business", "business_attributes", "business_category", "review"]
     tables = {n: db.read(n) for n in names}
     doomed = A.in_city(tables["business"], city).select("business_id")
     remaining, removed = MT.cascade_delete(tables, doomed)
     counts = [removed[n].select(F.lit(n).alias("table_name"), "rows_removed").first() for n in names]
-    for n in names:
+    for n in reversed(names):
         db.write(n, remaining[n])
     return spark.createDataFrame([tuple(r) for r in counts], "table_name string, rows_removed bigint")
 
@@ -182,11 +184,12 @@ def cascade_delete_city(spark: SparkSession, db: ReviewDatabase, city: str) -> D
 def delete_categories(spark: SparkSession, db: ReviewDatabase, names: DataFrame) -> DataFrame:
     """Delete the categories named in ``names`` (``category_name``, compared exactly) and every
     business link to them; return (table_name, rows_removed, rows_left).  Other categories
-    keep their ids, and businesses stay even without a category."""
+    keep their ids, and businesses stay even without a category.  Links go first, so a run
+    that was stopped can be repeated."""
     tables = {n: db.read(n) for n in ("category_ref", "business_category")}
     doomed = tables["category_ref"].join(names, "category_name", "left_semi")
     remaining, removed = MT.cascade_delete(tables, doomed, "category_id")
-    counts = [(n, removed[n].first()["rows_removed"], db.write(n, remaining[n]).count()) for n in tables]
+    counts = [(n, removed[n].first()["rows_removed"], db.write(n, remaining[n]).count()) for n in reversed(tables)]
     return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_left bigint")
 
 
@@ -206,8 +209,8 @@ def delete_users(spark: SparkSession, db: ReviewDatabase, asked: DataFrame) -> D
     left = edges
     for end in ("user1_id", "user2_id"):
         left = left.join(gone.select(F.col("user_id").alias(end)), end, "left_anti")
+    db.write("relationships", left.select(*edges.columns))  # before the users that name what must go
     db.write("users", users.join(gone, "user_id", "left_anti"))
-    db.write("relationships", left.select(*edges.columns))
     removed = F.when(F.col("deleted"), F.coalesce("named", F.lit(0))).otherwise(0)
     return verdicts.join(named, "user_id", "left").select(
         "user_id", "reviews", "deleted", removed.cast("bigint").alias("relationships_removed"))

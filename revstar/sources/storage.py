@@ -5,7 +5,7 @@ Everything is written below the shared folder the session names in
 executor and are visible to every node.  A table is written as numbered versions
 (``<table>/v<N>``); a version counts only once Spark's committer has written its
 ``_SUCCESS`` marker, so a job stopped half-way leaves no half table behind and a
-rerun simply writes the next version.
+rerun simply writes the next version.  Appends add files to the current version.
 """
 
 from __future__ import annotations
@@ -131,12 +131,18 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return path
 
 
-def append_version(df: DataFrame, table_dir: str) -> str:
-    """Append rows, matched by column name, as a new committed version of a table; the
-    table is created by the first append."""
+def append_rows(df: DataFrame, table_dir: str) -> str:
+    """Append rows, matched by column name, to the current version of a table; return its path.
+
+    Spark adds files for the new rows and leaves those there as they are.  The first append
+    creates the table.
+    """
     current = read_current(df.sparkSession, table_dir)
-    rows = df if current is None else current.unionByName(df.select(*current.columns))
-    return publish(rows, table_dir)
+    if current is None:
+        return publish(df, table_dir)
+    path = current_version_path(df.sparkSession, table_dir)
+    df.select(*current.columns).write.mode("append").parquet(path)
+    return path
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -114,3 +114,30 @@ def test_change_types_keeps_order_and_values(spark):
     df = spark.createDataFrame([(43, "x", -79)], "lat int, name string, lon int")
     out = MT.change_types(df, {"lat": "double", "lon": "double"})
     assert out.columns == ["lat", "name", "lon"] and tuple(out.first()) == (43.0, "x", -79.0)
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_cascade_repeated_after_a_stop_leaves_no_orphans(spark, scratch, monkeypatch, writes):
+    db = D.ReviewDatabase(spark, os.path.join(scratch, "db"), f"stopped_{writes}")
+    db.write("business", spark.createDataFrame([("b1", "Dovecote"), ("b2", "Larkfield")], "business_id string, city string"))
+    children = ["business_attributes", "business_category", "review"]
+    for name in children:
+        db.write(name, spark.createDataFrame([("b1", 1), ("b2", 2), ("b2", 3)], "business_id string, x int"))
+    done, write = [], db.write
+
+    def stops(name, rows):
+        if len(done) == writes:
+            raise Stopped
+        done.append(name)
+        return write(name, rows)
+
+    monkeypatch.setattr(db, "write", stops)
+    with pytest.raises(Stopped):
+        D.cascade_delete_city(spark, db, "dovecote")
+    monkeypatch.undo()
+    D.cascade_delete_city(spark, db, "dovecote")
+    assert {r.business_id for n in ["business", *children] for r in db.read(n).collect()} == {"b2"}
