@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revstar.operators import analytics as A
+from revstar.operators import graph, places
 from revstar.operators import normalize as N
 from revstar.operators import stats as X
 from revstar.plans.inputs import ReviewTables
@@ -157,6 +158,15 @@ def friend_recommendations(spark: SparkSession, source_dir: str, k: int = 10) ->
 
 # Entity-level outputs of the normalisation step.
 
+def user_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return graph.user_influence(ReviewTables(spark, source_dir).edges)
+
+
+def nearby_competitors(spark: SparkSession, source_dir: str, km: float = 2.0) -> DataFrame:
+    t = ReviewTables(spark, source_dir)
+    return places.nearby_competitors(t.business, t.bridge, km)
+
+
 def attribute_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.attribute_keys(ReviewTables(spark, source_dir).raw("business_raw"))
 
@@ -568,3 +578,16 @@ ranked AS (
     SELECT 1 FROM reviews r WHERE r.user_id = l.user_id AND r.business_id = l.business_id))
 SELECT user_id, CAST(place AS INTEGER) AS position, business_id, friends_liking FROM ranked WHERE place <= 10
 """)
+
+NEARBY_COMPETITORS_SQL = _with("""
+, taken AS (SELECT * FROM business WHERE is_open = 1 AND NOT (latitude = 0 AND longitude = 0)),
+near AS (
+  SELECT DISTINCT a.business_id, b.business_id AS other, b.stars
+  FROM taken a JOIN bridge p ON p.business_id = a.business_id
+       JOIN bridge q ON q.category_id = p.category_id
+       JOIN taken b ON b.business_id = q.business_id AND b.business_id <> a.business_id
+  WHERE 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+        + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 2)
+SELECT t.business_id, any_value(t.stars) AS stars, count(n.other) AS competitors, avg(n.stars) AS competitor_stars
+FROM taken t LEFT JOIN near n USING (business_id) GROUP BY 1
+""")

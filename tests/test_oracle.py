@@ -42,6 +42,7 @@ CASES = [
     (A.user_review_history, A.USER_REVIEW_HISTORY_SQL),
     (A.repeat_reviewers_by_business, A.REPEAT_REVIEWERS_BY_BUSINESS_SQL),
     (A.friend_recommendations, A.FRIEND_RECOMMENDATIONS_SQL),
+    (A.nearby_competitors, A.NEARBY_COMPETITORS_SQL),
     (S.lexicon_gaps, S.LEXICON_GAPS_SQL),
     (S.split_dataset, S.SPLIT_DATASET_SQL),
     (S.class_balance, S.CLASS_BALANCE_SQL),
@@ -92,6 +93,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     (A.review_length_by_stars, A.REVIEW_LENGTH_BY_STARS_SQL),
     (A.open_share_by_city, A.OPEN_SHARE_BY_CITY_SQL),
     (A.friend_recommendations, A.FRIEND_RECOMMENDATIONS_SQL),
+    (A.nearby_competitors, A.NEARBY_COMPETITORS_SQL),
     (S.lexicon_gaps, S.LEXICON_GAPS_SQL),
 ], ids=lambda c: getattr(c, "__name__", "sql"))
 def test_odd_rows_match_reference_sql(spark, data_root, job, sql):
