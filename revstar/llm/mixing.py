@@ -1,6 +1,6 @@
-"""Mix sources to target weights, in blocks of a fixed number of words.
+"""Mix sources to target weights, in blocks of about the same number of words.
 
-Each source's documents form one long stream, cut into blocks.  The mix is made of output
+Each source's documents form one long stream, cut into even blocks.  The mix is made of output
 shards with a fixed number of slots.  Every shard draws from a multinomial distribution how
 many of its slots each source gets.  A source's slots are numbered through all shards, and a
 pseudorandom permutation of its block numbers says which block a slot holds; after as many
@@ -8,7 +8,8 @@ slots as the source has blocks, the next permutation begins.  So no block is use
 before all were used once.
 
 Chance alone would miss the targets a little.  A source gets no more slots than its target
-is worth, and a last round of shards holds what the draws left open.
+is worth, its last slot holds only the words still missing, and a last round of shards holds
+what the draws left open.
 """
 
 from __future__ import annotations
@@ -76,7 +77,10 @@ def mixed_pieces(rows: DataFrame, source_list: DataFrame, seed: int = 0) -> Data
     facts = [r.asDict() for r in source_list.where("source_size > 0").orderBy("source_no").collect()]
     for x in facts:
         x["blocks"] = -(-x["source_size"] // BLOCK_WORDS)
-        x["slots"] = round(x["target"] / x["source_size"] * x["blocks"])
+        wanted = round(x["target"])
+        x["slots"] = -(-wanted * x["blocks"] // x["source_size"])
+        # Words of the last slot; the others hold whole blocks.
+        x["rest"] = wanted - (x["slots"] - 1) * x["source_size"] // x["blocks"]
     slots = sum(x["slots"] for x in facts)
     chances = [x["slots"] / max(slots, 1) for x in facts]
     numbers, quotas = [x["source_no"] for x in facts], [x["slots"] for x in facts]
@@ -91,30 +95,33 @@ def mixed_pieces(rows: DataFrame, source_list: DataFrame, seed: int = 0) -> Data
 
     draws = spark.range(drawn).mapInArrow(draw, "shard long, source_no long, n long")
     last = spark.createDataFrame([(drawn, n, q) for n, q in zip(numbers, quotas)], "shard long, source_no long, n long")
-    quota = spark.createDataFrame([(x["source_no"], x["slots"], x["blocks"]) for x in facts],
-                                  "source_no long, slots long, blocks long")
+    quota = spark.createDataFrame([(x["source_no"], x["slots"], x["blocks"], x["rest"]) for x in facts],
+                                  "source_no long, slots long, blocks long, rest long")
     # The closing shards are offered every slot a source may have; it takes those still open.
     order = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     taken = (draws.union(last).withColumn("upto", F.sum("n").over(order)).join(quota, "source_no")
              .withColumn("begin", F.col("upto") - F.col("n")).withColumn("upto", F.least("upto", "slots"))
-             .where("begin < upto").select("shard", "source_no", "begin", "upto", "blocks")
+             .where("begin < upto").withColumn("rest", F.when(F.col("upto") == F.col("slots"), F.col("rest")).otherwise(BLOCK_WORDS))
+             .select("shard", "source_no", "begin", "upto", "blocks", "rest")
              .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard"))
 
     def fill(batches):
         for batch in batches:
-            for shard, source, begin, upto, blocks in zip(*(c.to_pylist() for c in batch.columns)):
+            for shard, source, begin, upto, blocks, rest in zip(*(c.to_pylist() for c in batch.columns)):
                 slot = np.arange(begin, upto)
                 turn, block = slot // blocks, np.empty(len(slot), dtype=np.int64)
                 for t in np.unique(turn):
                     now = turn == t
                     block[now] = permuted(slot[now] % blocks, blocks, (seed * 1_000_003 + source) * 64 + int(t))
+                words = np.full(len(slot), BLOCK_WORDS)
+                words[-1] = rest
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(slot), shard)), pa.array(np.full(len(slot), source)), pa.array(turn), pa.array(block)],
-                    names=["shard", "source_no", "turn", "block"])
+                    [pa.array(np.full(len(slot), shard)), pa.array(np.full(len(slot), source)), pa.array(turn), pa.array(block),
+                     pa.array(words)], names=["shard", "source_no", "turn", "block", "words"])
 
-    filled = taken.mapInArrow(fill, "shard long, source_no long, turn long, block long")
+    filled = taken.mapInArrow(fill, "shard long, source_no long, turn long, block long, words long")
     # Where each row begins in its source's stream: within a bucket of rows, after earlier buckets.
-    wide = rows.join(source_list.select("source_no", "n_rows"), "source_no").where("size > 0").withColumn(
+    wide = rows.join(source_list.select("source_no", "source_size", "n_rows"), "source_no").where("size > 0").withColumn(
         "bucket", F.pmod(F.xxhash64("row"), F.ceil(F.col("n_rows") / BUCKET_ROWS)))
     buckets = stored(wide.groupBy("source_no", "bucket").agg(F.sum("size").alias("total")), "buckets")
     ahead = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -122,12 +129,22 @@ def mixed_pieces(rows: DataFrame, source_list: DataFrame, seed: int = 0) -> Data
     placed = (wide.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
               .join(buckets.withColumn("outer", F.coalesce(F.sum("total").over(ahead), F.lit(0))), ["source_no", "bucket"])
               .withColumn("at", F.col("inner") + F.col("outer")))
-    in_blocks = placed.withColumn("block", F.explode(F.sequence(
-        F.floor(F.col("at") / BLOCK_WORDS), F.floor((F.col("at") + F.col("size") - 1) / BLOCK_WORDS))))
-    begin = F.col("block") * BLOCK_WORDS - F.col("at")
-    return in_blocks.join(filled, ["source_no", "block"]).select(
+    # The first ``longer`` blocks of a source have one word more than ``even``.
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    cut = (placed.withColumn("blocks", blocks).withColumn("even", F.expr("source_size div blocks"))
+           .withColumn("longer", F.col("source_size") % F.col("blocks")))
+
+    def block_at(word: str) -> Column:
+        return F.expr(f"if({word} < longer * (even + 1), {word} div (even + 1), longer + ({word} - longer * (even + 1)) div even)")
+
+    in_blocks = cut.withColumn("last", F.col("at") + F.col("size") - 1).withColumn(
+        "block", F.explode(F.sequence(block_at("at"), block_at("last"))))
+    begin = F.col("block") * F.col("even") + F.least("block", "longer") - F.col("at")
+    length = F.col("even") + (F.col("block") < F.col("longer")).cast("int")
+    # Each row of ``taken`` was filled into thousands, of which Spark knows nothing: no side may be broadcast.
+    return in_blocks.join(filled.hint("merge"), ["source_no", "block"]).select(
         "row", "shard", "source_no", "turn", F.greatest(begin, F.lit(0)).alias("first"),
-        F.least(begin + BLOCK_WORDS, "size").alias("end"))
+        F.least(begin + F.least(length, "words"), "size").alias("end")).where("first < end")
 
 
 def source_targets(rows: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
