@@ -89,9 +89,15 @@ def answer(asked: DataFrame, combine: Callable, fact: type, silent: int | None =
         facts = np.concatenate([unpack(x.as_py(), fact) for x in table["facts"]])
         order = np.argsort(keys, kind="stable")
         firsts = distinct(keys[order])
-        found = combine(facts[order], firsts)
-        told = np.empty(len(keys), dtype=found.dtype)
-        told[order] = np.repeat(found, np.diff(np.append(firsts, len(keys))))
+        n = np.diff(np.append(firsts, len(keys)))
+        if silent is None:
+            del keys  # a shard's arrays take most of a task's memory, so each goes as soon as it can
+        facts = facts[order]
+        found = combine(facts, firsts)
+        del facts, firsts
+        told = np.empty(len(order), dtype=found.dtype)
+        told[order] = np.repeat(found, n)
+        del order
         parts = [slice(a, b) for a, b in zip(np.append(0, ends[:-1]), ends)]
         if silent is None:
             named, answers = [b""] * len(parts), [pack(told[x]) for x in parts]

@@ -169,20 +169,25 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, trains: Column,
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.coalesce(trains, F.lit(False)).alias("trained"))
     n, shards = block_counts(texts, F.col("text"))
-    n *= max(order - 1, 1)  # long n-grams seldom repeat: blocks of less text hold as many keys
+    # Long n-grams seldom repeat, so the same text has more keys: blocks and shards are of less text.
+    n, shards = n * max(order - 1, 1), shards * order
     with freed_shuffles(docs.sparkSession):
         train_tokens, vocabulary = corpus_size(texts)
     texts = texts.withColumn("block", block_of(n, F.col("id"), F.octet_length("text")))
     id_type = texts.schema["id"].dataType.simpleString()
 
-    def ask(table: pa.Table) -> pa.Table:
-        tokens, first = tokens_of(table["text"])
-        trained = table["trained"].to_numpy().astype(np.uint64)
-        keys, counts = distinct_keys(ngram_keys(tokens, first, order), np.repeat(trained, np.diff(first)))
-        return asks(table["block"][0].as_py(), keys, counts, shards)
+    def asked(turn: int) -> DataFrame:
+        def ask(table: pa.Table) -> pa.Table:
+            tokens, first = tokens_of(table["text"])
+            trained = table["trained"].to_numpy().astype(np.uint64)
+            keys, counts = distinct_keys(ngram_keys(tokens, first, order), np.repeat(trained, np.diff(first)))
+            rows = asks(table["block"][0].as_py(), keys, counts, shards)
+            return rows.filter(pa.array(rows["shard"].to_numpy() % ROUNDS == turn))
+
+        return texts.groupBy("block").applyInArrow(ask, ASK_SCHEMA)
 
     def total(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(counts.astype(np.uint64), firsts)
+        return np.add.reduceat(counts, firsts, dtype=np.uint64)
 
     def read(table: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, first = tokens_of(table["text"])
@@ -198,10 +203,8 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, trains: Column,
             "score": pa.array([model.read(a, b) for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.float64()),
         })
 
-    asked = texts.groupBy("block").applyInArrow(ask, ASK_SCHEMA)
     with freed_shuffles(docs.sparkSession):
-        answers = reduce(DataFrame.union, [stored(answer(asked.where(F.col("shard") % ROUNDS == i), total, np.uint32), "answers")
-                                           for i in range(ROUNDS)])
+        answers = reduce(DataFrame.union, [stored(answer(asked(turn), total, np.uint32), "answers") for turn in range(ROUNDS)])
     return (texts.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(read, SCORE_SCHEMA.format(id=id_type)))
 
