@@ -9,9 +9,11 @@ is MLlib's distributed L-BFGS.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
+                                       MultilayerPerceptronClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -49,6 +51,26 @@ def classifier(reg: float = DEFAULT_REG, max_iter: int = 100) -> LogisticRegress
                               elasticNetParam=0.0, maxIter=max_iter, standardization=True)
 
 
+def neural_classifier(width: int, hidden: int = 24, max_iter: int = 60, seed: int = 1) -> Pipeline:
+    """A network with one hidden layer of sigmoid units over centred and scaled features."""
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+    network = MultilayerPerceptronClassifier(featuresCol="scaled", labelCol="label", layers=[width, hidden, 2],
+                                             maxIter=max_iter, seed=seed)
+    return Pipeline(stages=[scaler, network])
+
+
+def keep_better(candidates: dict[str, Estimator], train: DataFrame, validation: DataFrame,
+                model_path: str) -> tuple[str, dict]:
+    """Fit every candidate, save the one of the lowest validation loss (ties, or no validation rows: the
+    first) and load it again; return its name and all models by name."""
+    models = {name: Pipeline(stages=[estimator]).fit(train) for name, estimator in candidates.items()}
+    losses = {name: metrics(model, validation)["loss"] for name, model in models.items()}
+    best = min(models, key=lambda name: losses[name] if losses[name] is not None else 0.0)
+    models[best].write().save(model_path)
+    models[best] = PipelineModel.load(model_path)
+    return best, models
+
+
 def score(model, features: DataFrame, key: str = "review_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """(key, keep..., probability, predictions): probability of label 1, class 1 above 0.5."""
     out = model.transform(features)

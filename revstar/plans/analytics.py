@@ -4,6 +4,7 @@ answer as a DataFrame.  Parameters default to example values; pass your own."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revstar.operators import analytics as A
 from revstar.operators import graph, places
@@ -394,6 +395,12 @@ def singular_value_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     return X.singular_value_shares(scaled, [c + "_n" for c in GEO_COLUMNS])
 
 
+def attribute_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which attribute flags occur together, as principal components of all of them."""
+    flags = ReviewTables(spark, source_dir).flags
+    return X.principal_components(flags.select(*[F.col(c).cast("int").alias(c) for c in FLAG_COLUMNS]), FLAG_COLUMNS)
+
+
 def singular_value_shares_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ReviewTables(spark, source_dir)
     scaled = X.l1_normalize(t.business, GEO_COLUMNS, keep=["state"])

@@ -281,6 +281,22 @@ def train_sentiment_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_split
 
 
+def compare_classifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a linear and a neural classifier on the train split, and save the one of the lower
+    validation loss.  Returns a row per model and split: reviews, loss, accuracy and whether it was chosen."""
+    data = SentimentData(spark, source_dir)
+    path = storage.next_version_path(spark, f"{data.home}/better_model")
+    chosen, models = M.keep_better({"linear": M.classifier(), "neural": M.neural_classifier(2 * data.dim)},
+                                   data.split_rows("train"), data.split_rows("validation"), path)
+    storage.write_text_file(spark, f"{path}/_SUCCESS", "")
+    rows = []
+    for name, model in models.items():
+        for split in ("train", "validation", "test"):
+            m = M.metrics(model, data.split_rows(split))
+            rows.append((name, split, m["reviews"], m["loss"], m["accuracy"], name == chosen))
+    return spark.createDataFrame(rows, "model string, split string, reviews bigint, loss double, accuracy double, chosen boolean")
+
+
 def predict_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return SentimentData(spark, source_dir).predictions()
 

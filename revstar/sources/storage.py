@@ -145,6 +145,12 @@ def append_rows(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+def replace_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write rows into a table partitioned by ``part``: the parts that ``df`` holds are replaced, and the files of
+    all others stay as they are."""
+    df.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = current_version_path(spark, table_dir)
     return spark.read.parquet(path) if path else None

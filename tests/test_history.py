@@ -86,3 +86,24 @@ def test_an_edit_takes_back_what_the_earlier_version_counted(spark, scratch):
         report = {r.table_name: (r.row_count, r.rows_changed) for r in J.refresh_dashboard(spark, scratch, business, bridge, names).collect()}
     assert {tuple(r) for r in J.dashboard_table(spark, scratch, "all_city_star_pivot").collect()} == {("x", 0, 0, 0, 0, 0), ("y", 0, 1, 0, 0, 0)}
     assert report == {"business_star_counts": (2, 2), "all_city_star_pivot": (2, 2), "seasonality_by_city_category": (1, 1)}
+
+
+def test_an_export_replaces_only_the_parts_that_differ(spark, scratch):
+    path = os.path.join(scratch, "reviews")
+    old = [line(f"r{i}", i, 3.0, "same") for i in range(40)] + [line("gone", 50, 1.0, None), line("edited", 51, None, "")]
+    new = old[:40] + [line("edited", 60, None, None), line("fresh", 61, 5.0, "x")]
+    assert J.apply_export(spark, path, spark.createDataFrame(old, SCHEMA), parts=16).count() == 42
+
+    def files():
+        return {(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    for expected in ({("gone", "removed"), ("edited", "changed"), ("fresh", "added")}, set()):
+        rows = spark.createDataFrame(new, SCHEMA)
+        assert {tuple(r) for r in J.apply_export(spark, path, rows).collect()} == expected
+        table = N.normalize_reviews(rows).drop("line_no")
+        found = J.exported_reviews(spark, path).select(*table.columns)
+        assert found.exceptAll(table).isEmpty() and table.exceptAll(found).isEmpty()
+    assert 1 <= len({d for d, _ in before - files()}) <= 3
+    J.apply_export(spark, path, rows.limit(0))
+    assert J.exported_reviews(spark, path).isEmpty()

@@ -1,6 +1,7 @@
 """The classifier against held-out data and the majority-class baseline."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
@@ -64,3 +65,12 @@ def test_error_report_has_six_rows_matching_breakdowns(spark, sf001):
     model = {r.outcome: (r.reviews, r.avg_length) for r in S.error_breakdown(spark, sf001).collect()}
     for outcome, value in model.items():
         assert report[("model", outcome)][0] == value[0]
+
+
+def test_the_better_of_two_classifiers_is_kept(spark, sf001, data):
+    rows = {(r.model, r.split): r for r in S.compare_classifiers(spark, sf001).collect()}
+    assert len(rows) == 6 and all(r.accuracy >= 0.80 for r in rows.values())
+    best = min(("linear", "neural"), key=lambda m: rows[m, "validation"].loss)
+    assert {m for (m, _), r in rows.items() if r.chosen} == {best}
+    saved = PipelineModel.load(storage.current_version_path(spark, f"{data.home}/better_model"))
+    assert M.metrics(saved, data.split_rows("test"))["loss"] == pytest.approx(rows[best, "test"].loss, rel=1e-9)

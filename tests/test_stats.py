@@ -111,3 +111,31 @@ def test_all_zero_and_empty_groups_have_null_shares(spark):
     got = {(r.g, r.component): r.share for r in X.singular_value_shares(rows, ["x", "y", "z"], ["g"]).collect()}
     assert [got["a", k] for k in (1, 2, 3)] == [None] * 3 and got["b", 1] == 1.0
     assert [r.share for r in X.singular_value_shares(rows.limit(0), ["x", "y", "z"]).collect()] == [None] * 3
+
+
+@pytest.mark.parametrize("size", [2, 3, 10])
+def test_singular_value_shares_of_any_number_of_columns(spark, size):
+    values = np.random.default_rng(size).normal(1, 2, (60, size))
+    names = [f"x{i}" for i in range(size)]
+    rows = spark.createDataFrame([(i % 2, *map(float, v)) for i, v in enumerate(values)], ["g", *names])
+    got = {(r.g, r.component): r.share for r in X.singular_value_shares(rows, names, ["g"]).collect()}
+    for g in (0, 1):
+        own = np.linalg.svd(values[g::2], compute_uv=False)
+        assert [got[g, k + 1] for k in range(size)] == pytest.approx(list(own / own.sum()), abs=1e-6)
+    assert [r.share for r in X.singular_value_shares(rows.limit(0), names).collect()] == [None] * size
+
+
+def test_attribute_components_solve_the_covariance_matrix(spark, sf001):
+    rows = A.attribute_components(spark, sf001).collect()
+    flags = A.attribute_flags(spark, sf001).drop("business_id").toPandas().astype(float)
+    weights = np.zeros((18, 18))
+    shares = np.zeros(18)
+    for r in rows:
+        weights[r.component - 1, list(flags.columns).index(r.attribute)] = r.weight
+        shares[r.component - 1] = r.share
+    matrix = np.cov(flags.to_numpy().T)
+    assert len(rows) == 324 and list(shares) == sorted(shares, reverse=True)
+    assert np.allclose(weights @ weights.T, np.eye(18), atol=1e-6)
+    assert np.allclose(weights @ matrix, (shares * np.trace(matrix))[:, None] * weights, atol=1e-6)
+    constant = X.principal_components(spark.createDataFrame([(1, 1), (1, 1)], "a int, b int"), ["a", "b"]).collect()
+    assert [r.share for r in constant] == [None] * 4
