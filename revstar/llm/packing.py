@@ -8,7 +8,9 @@ there are too many.  A bit set keyed by free space finds the best fit in a few s
 from __future__ import annotations
 
 import base64
+import json
 import os
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -59,15 +61,22 @@ class OpenSequences:
         return sequence, self.capacity - space
 
 
-def byte_pair_encoder(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of 50,257 ids, from its rank file; texts are plain text throughout."""
+def published_marks(tokenizer_dir: str) -> dict[str, int]:
+    """Strings that the tokenizer reads as one id of their own, such as an end of text."""
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8") as lines:
+        return {token["content"]: token["id"] for token in json.load(lines)["added_tokens"]}
+
+
+def byte_pair_encoder(tokenizer_dir: str, marks: dict[str, int] | None = None) -> tiktoken.Encoding:
+    """The byte-level tokenizer of 50,257 ids, from its rank file.  ``encode_ordinary`` reads texts as plain
+    text throughout, ``encode`` with ``allowed_special="all"`` reads ``marks`` as their ids."""
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=marks or {})
 
 
 def pack_documents(docs: DataFrame, text_col: str, tokenizer_dir: str, capacity: int = 1024,
-                   end_id: int = 2, open_sequences: int = 1024) -> DataFrame:
+                   end_id: int = 2, open_sequences: int = 1024, marks: dict[str, int] | None = None) -> DataFrame:
     """Tokenize every text and place it in a sequence of at most ``capacity`` tokens.
 
     A document is its ids and then ``end_id``.  Only documents longer than a sequence are
@@ -76,6 +85,9 @@ def pack_documents(docs: DataFrame, text_col: str, tokenizer_dir: str, capacity:
     ``ids`` (unsigned 32-bit little-endian), ``sequence_id`` and ``offset`` (its place there;
     the pieces of a sequence leave no gaps).  Null and empty texts are their end id alone;
     repeated rows are packed again.  ``tokenizer_dir`` must be readable on every executor.
+
+    A text that holds one of ``marks`` gets its id there, as the published tokenizer does it.  Without them such
+    strings are spelled out, so that untrusted texts can't end a document for the model.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("doc") if not others else
@@ -92,7 +104,7 @@ def pack_documents(docs: DataFrame, text_col: str, tokenizer_dir: str, capacity:
                 yield row, piece, a, ids[a:b]
 
     def pack(batches):
-        encode = byte_pair_encoder(tokenizer_dir).encode_ordinary
+        encode = partial(byte_pair_encoder(tokenizer_dir, marks).encode, allowed_special="all")
         bins = OpenSequences(capacity, open_sequences)
         first = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -113,6 +125,7 @@ def pack_documents(docs: DataFrame, text_col: str, tokenizer_dir: str, capacity:
 def packed_documents(spark, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    return pack_documents(docs, "text", tokenizer_dir or os.environ["TOKENIZER_DIR"]).select(
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return pack_documents(docs, "text", tokenizer_dir, marks=published_marks(tokenizer_dir)).select(
         "doc.doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
