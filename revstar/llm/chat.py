@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 END = "<|end|>\n"
 # Strings with a meaning to chat models: the marks used here, and those of other templates.
 CONTROL = ["<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
-MARK_TOKENS = 4  # tokens a turn has besides its words
+
+
+def most_tokens(text: Column) -> Column:
+    """At least as many tokens as byte-level tokenizers of 50,000 ids or more make of prose: one for two ASCII
+    characters and one for every other byte, so text without spaces counts in full."""
+    other = F.octet_length(F.regexp_replace(text, r"[\x00-\x7F]+", ""))
+    return F.ceil((F.octet_length(text) - other) / 2) + other
 
 
 def broken(control: str) -> str:
@@ -40,12 +46,14 @@ def unescaped(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "turn", role: str = "role",
-                         text: str = "text", budget: int = 1024, history: int = 256) -> DataFrame:
+                         text: str = "text", budget: int = 1024, history: int = 256,
+                         tokens: Column | None = None) -> DataFrame:
     """One row per window: ``conv_id``, ``window`` (rising along the conversation), ``formatted``,
     ``n_repeated`` (turns at its start that an earlier window has) and ``mask`` (``start`` and
     ``length`` in characters of each text that counts for the loss).
 
-    A window has at most ``budget`` tokens (words and marks), unless a single turn and the system
+    ``tokens`` says how many tokens a turn of ``turns`` has with its marks; where it is null or not given,
+    ``most_tokens`` is used.  A window has at most ``budget`` of them, unless a single turn and the system
     turn are longer: turns are never cut.  When a conversation is cut, ``history`` tokens of a
     window are left to repeated turns, the system turn included, unless a single turn needs them.  Rows with equal turn
     numbers are ordered by role and text, repeated rows are turns of their own, a null role
@@ -56,10 +64,11 @@ def format_conversations(turns: DataFrame, conv: str = "conv_id", turn: str = "t
     throughout = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     head = F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>\n"))
     rows = turns.select(F.col(conv).alias("conv_id"), F.col(turn).alias("turn"),
-                        F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+                        F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+                        (F.lit(None) if tokens is None else tokens).cast("long").alias("tokens"))
     rows = (rows.withColumn("head", head).withColumn("body", escaped(F.col("text")))
-            .withColumn("tokens", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + MARK_TOKENS)
             .withColumn("marked", F.concat("head", "body", F.lit(END)))
+            .withColumn("tokens", F.coalesce("tokens", most_tokens(F.col("marked"))))
             .withColumn("place", F.row_number().over(order)))
     # Only conversations over the budget are cut.  Their turns over half the room stand alone.  The
     # others go where their end falls when the room is cut into halves, so a window has half the

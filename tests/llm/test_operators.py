@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import zlib
 from functools import cache
 
 import numpy as np
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 from revstar.llm.archives import read_archives, write_archives
 from revstar.llm.chat import CONTROL, conversation_digests, escaped, format_conversations, unescaped
 from revstar.llm.mixing import mix_documents, permuted, targets, word_count
-from revstar.llm.packing import OpenSequences, byte_pair_encoder, pack_documents
+from revstar.llm.packing import (OpenSequences, byte_pair_encoder, pack_documents, packed_documents,
+                                 published_marks)
 from revstar.llm.quality_model import document_quality
 from revstar.llm.quality_rules import judge_texts
 from revstar.llm.vector_links import link_vectors
@@ -37,16 +39,31 @@ def test_open_sequences_fill_without_gaps(lengths, limit):
 @cache
 def encoders():
     published = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    published.encode_special_tokens = True
-    return byte_pair_encoder(TOKENIZERS), published
+    return byte_pair_encoder(TOKENIZERS, published_marks(TOKENIZERS)), published
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
 @settings(deadline=None)
-@given(st.text())
+@given(st.lists(st.one_of(st.text(), st.just("<|endoftext|>"))).map("".join))
 def test_encoder_equals_the_published_tokenizer(text):
     own, published = encoders()
-    assert own.encode_ordinary(text) == published.encode(text, add_special_tokens=False).ids
+    assert own.encode(text, allowed_special="all") == published.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_packed_ids_are_gapless_and_equal_the_published_tokenizer(spark, scratch):
+    texts = ["a<|endoftext|>b", None, "", *[f"text {i} " * (i * 7 % 900) for i in range(60)]]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    places = {}
+    for p in packed_documents(spark, scratch, TOKENIZERS).collect():
+        ids = [*encoders()[1].encode(texts[p.doc_id] or "", add_special_tokens=False).ids, 2][p.start: p.start + p.length]
+        assert p.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        places.setdefault(p.sequence_id, []).append((p.offset, p.length))
+    for own in places.values():
+        own.sort()
+        assert [o for o, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]] and sum(own[-1]) <= 1024
+    plain = pack_documents(spark.createDataFrame([("a<|endoftext|>b",)], "text string"), "text", TOKENIZERS).first()
+    assert len(plain.ids) // 4 == 10  # spelled out
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
@@ -130,6 +147,11 @@ def test_control_strings_are_escaped_reversibly(spark):
     assert all(r.text == r.back and not any(c in r.safe for c in CONTROL) for r in got)
 
 
+def word_tokens():
+    """Counts for tests: a token for each word, and four marks."""
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + 4
+
+
 def test_long_conversations_keep_every_turn_once(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "be brief")] + [(1, t, ["user", "assistant"][t % 2 == 0], f"t{t} " * (900 if t == 6 else 90))
@@ -142,7 +164,7 @@ def test_long_conversations_keep_every_turn_once(spark):
     assert got[1].n_turns == 20 and got[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
     assert got[1].loss_chars == len(learned) and got[1].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert got[2].n_turns == 2 and got[None].loss_chars == 5
-    windows = format_conversations(df).where("conv_id = 1").orderBy("window").collect()
+    windows = format_conversations(df, tokens=word_tokens()).where("conv_id = 1").orderBy("window").collect()
     assert len(windows) > 1 and all(w.formatted.startswith("<|system|>\nbe brief") for w in windows)
     assert all(len(w.formatted.split()) <= 1024 for w in windows)
     # Each window repeats as many of the turns before it as fit; a turn has 4 tokens besides its words.
@@ -157,7 +179,8 @@ def test_long_conversations_keep_every_turn_once(spark):
 def test_long_system_turns_take_from_the_room(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "rule " * 600)] + [(1, t, ["user", "assistant"][t % 2], f"t{t} " * 90) for t in range(1, 20)]
-    windows = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = format_conversations(df, tokens=word_tokens()).collect()
     assert all(len(w.formatted.split()) <= 1024 and w.formatted.startswith("<|system|>\nrule") for w in windows)
     assert sum(len(w.mask) for w in windows) == 10
 
@@ -167,11 +190,24 @@ def test_conversations_within_the_budget_stay_whole(spark):
     sizes = {1: [500, 100, 300, 108], 2: [500, 100, 300, 109]}
     turns = [(c, t, ["user", "assistant"][t % 2], f"t{t} " * n) for c, own in sizes.items() for t, n in enumerate(own)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    windows = {c: format_conversations(df).where(F.col("conv_id") == c).collect() for c in sizes}
+    windows = {c: format_conversations(df, tokens=word_tokens()).where(F.col("conv_id") == c).collect() for c in sizes}
     assert len(windows[1]) == 1 and windows[1][0].n_repeated == 0 and len(windows[1][0].mask) == 2
     assert len(windows[2]) > 1
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_windows_fit_the_budget_in_real_tokens(spark, data_root):
+    # Made-up turns without spaces, beside the given conversations.
+    dense = spark.createDataFrame([(-1, t, ["user", "assistant"][t % 2], "漢字仮名交じり文" * 8) for t in range(12)],
+                                  "conv_id long, turn long, role string, text string")
+    turns = spark.read.parquet(os.path.join(data_root, "sf0.1", "conversations.parquet"))
+    windows = format_conversations(dense.union(turns.select(*[F.col(f.name).cast(f.dataType) for f in dense.schema]))).collect()
+    encode = byte_pair_encoder(TOKENIZERS).encode_ordinary
+    sizes = {(w.conv_id, w.window): len(encode(w.formatted)) for w in windows if w.formatted.count("<|end|>") > 2}
+    assert len([k for k in sizes if k[0] == -1]) > 1 and all(n <= 1024 for k, n in sizes.items() if k[0] == -1)
+    assert sum(n > 1024 for n in sizes.values()) <= 0.01 * len(sizes)
+
+
 def test_quality_rules_reject_outliers_only(spark):
     rng = np.random.default_rng(1)
     plain = [" ".join("".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) for _ in range(150)) for _ in range(60)]
