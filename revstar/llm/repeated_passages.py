@@ -68,7 +68,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str, text_col: str, window
         keys, holders = keys[order], holders[order]
         new = np.ones(len(keys), dtype=np.bool_)
         new[1:] = (keys[1:] != keys[:-1]) | (holders[1:] != holders[:-1])
-        return asks(table["block"][0].as_py(), keys[new], holders[new], shards)
+        keys, holders = keys[new], holders[new]
+        # the two smallest ids tell which is first and that there are several, however many texts hold a window
+        first_two = np.ones(len(keys), dtype=np.bool_)
+        first_two[2:] = keys[2:] != keys[:-2]
+        return asks(table["block"][0].as_py(), keys[first_two], holders[first_two], shards)
 
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         keys, holders = gathered(found, "keys", np.uint64), gathered(found, "answers", np.int64)

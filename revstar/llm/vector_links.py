@@ -24,6 +24,7 @@ from revstar.llm.words import mix
 
 TABLES, CORNERS = 8, 3
 CELL_ROWS = 1024  # vectors of one group that a task compares with as many others
+TASK_ROWS = 16384  # rows of cells that a task is given, with a vector each
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -70,15 +71,19 @@ def in_cells(rows: DataFrame, group: str, node: str) -> DataFrame:
 
     A group of up to ``CELL_ROWS`` is one cell.  A larger one is cut into chunks, and each
     two chunks make a cell, so no task compares a whole group however large it is.  Groups
-    of one row are left out.  Adds ``cell`` and ``chunk``, which is -1 where a chunk meets itself.
+    of one row are left out.  Adds ``cell``, ``chunk``, which is -1 where a chunk meets itself, and
+    ``part``: whole cells that one task takes, about ``TASK_ROWS`` rows at any size of the input.
     """
     chunks = F.ceil(F.col("size") / CELL_ROWS).cast("int")
     sizes = stored(rows.groupBy(group).agg(F.count("*").alias("size")).where("size > 1"), "sizes")
+    total = sizes.agg(F.sum(F.col("size") * chunks)).first()[0] or 0
+    parts = max(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_ROWS))
     own, other = F.pmod(F.xxhash64(node), F.col("chunks")).cast("int"), F.col("other")
     return (rows.join(sizes.withColumn("chunks", chunks), group)
             .withColumn("chunk", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
             .select(node, F.when(F.col("chunk") == other, -1).otherwise(F.col("chunk")).alias("chunk"),
-                    F.xxhash64(group, F.least("chunk", other), F.greatest("chunk", other)).alias("cell")))
+                    F.xxhash64(group, F.least("chunk", other), F.greatest("chunk", other)).alias("cell"))
+            .withColumn("part", F.pmod("cell", F.lit(parts))))
 
 
 def compared(cells: DataFrame, vectors: DataFrame, work, schema: str) -> DataFrame:
@@ -94,9 +99,7 @@ def compared(cells: DataFrame, vectors: DataFrame, work, schema: str) -> DataFra
         return pa.table({x: np.concatenate([np.zeros(0, np.int64), *(f[i] for f in found)])
                          for i, x in enumerate(names)})
 
-    parts = 4 * int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (cells.join(vectors.select("node", "copies", "vector"), "node")
-            .groupBy(F.pmod("cell", F.lit(parts)).alias("part")).applyInArrow(run, schema))
+    return cells.join(vectors.select("node", "copies", "vector"), "node").groupBy("part").applyInArrow(run, schema)
 
 
 def link_vectors(vectors: DataFrame, id_col: str, vector_col: str, label: Column, least: float = 0.98) -> DataFrame:
