@@ -110,3 +110,14 @@ def test_hot_star_value_and_city_match_brute_force(spark):
         assert abs(r.open_share - len(opened) / len(mine)) < 1e-12
         assert abs(r.mean_open_stars - sum(opened) / len(opened)) < 1e-9
         assert abs(r.mean_closed_stars - sum(closed) / len(closed)) < 1e-9
+
+
+def test_friends_are_compared_from_the_one_with_fewer_reviews(spark):
+    # Made-up data for the test: "hot" reviewed 200 businesses, and 100 users with one review each list it.
+    reviewers = spark.createDataFrame([(f"b{i}", "hot") for i in range(200)] + [(f"b{i}", f"u{i}") for i in range(100)],
+                                      "business_id string, user_id string")
+    edges = spark.createDataFrame([(f"u{i}", "hot") for i in range(100)] + [("hot", "u5"), ("hot", "silent"), ("u1", "u1")],
+                                  "user1_id string, user2_id string")
+    pairs = AO.friends_by_reviews(reviewers, edges)
+    assert sorted(map(tuple, pairs.collect())) == sorted((f"u{i}", "hot") for i in range(100))
+    assert reviewers.join(pairs, "user_id").count() == 100
