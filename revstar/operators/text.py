@@ -1,13 +1,16 @@
 """Text features: tokens, stop-word removal, vocabulary, id sequences, padding and
-embedding alignment.  All steps are built-in array functions or joins; no Python runs
-per row."""
+embedding alignment.  All steps are built-in array functions, joins or Arrow functions on
+whole blocks; no Python runs per row."""
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revstar.operators.ids import dense_index
+from revstar.operators.lookup import list_starts, look_up, one_array
 
 # A token is a maximal run of letters, combining marks, digits or underscore, or any
 # other single character that is not white space.
@@ -25,21 +28,14 @@ def tokenize(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFram
     return df.withColumn(out, F.coalesce(tokens, F.array().cast("array<string>")))
 
 
-def remove_stop_words(df: DataFrame, stop_words: DataFrame, tokens: str = "tokens",
-                      key: str = "review_id") -> DataFrame:
+def remove_stop_words(df: DataFrame, stop_words: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Drop every token exactly equal to a stop word; order and repeats are kept.
 
-    The tokens are exploded, anti-joined with the list and regrouped by ``key`` (which
-    must be unique) in position order.
+    The list, short by nature, goes to every row as one array, so no token leaves its row.
     """
-    exploded = df.select(key, F.posexplode(tokens).alias("pos", "token"))
-    kept = exploded.join(stop_words.select("token"), "token", "left_anti")
-    regrouped = kept.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
-    return (df.drop(tokens).join(regrouped, key, "left")
-            .withColumn(tokens, F.coalesce(F.transform("_t", lambda x: x["token"]),
-                                           F.array().cast("array<string>")))
-            .drop("_t"))
+    listed = stop_words.agg(F.collect_set("token").alias("_stop"))
+    return df.crossJoin(listed).withColumn(
+        tokens, F.filter(tokens, lambda token: ~F.array_contains("_stop", token))).drop("_stop")
 
 
 def reserved_vocabulary(spark) -> DataFrame:
@@ -68,19 +64,18 @@ def encode_tokens(df: DataFrame, vocabulary: DataFrame, key: str = "review_id",
     """(key, carry..., ids): each token replaced by its vocabulary id (unknown tokens by
     2), in order; rows without tokens get an empty array.
 
-    The tokens are exploded (an empty list keeps one placeholder row), looked up with
-    a join and collected back per
-    ``key`` in position order: one shuffle, by key.  ``carry`` columns must be
-    determined by the key.
+    Rows meet the part of the vocabulary that they use block by block.
     """
-    vocab = vocabulary.select("token", "token_id")
-    exploded = df.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
-    looked_up = exploded.join(vocab, "token", "left").select(
-        key, *carry, "pos",
-        F.when(F.col("pos").isNotNull(), F.coalesce("token_id", F.lit(UNKNOWN_ID))).alias("token_id"))
-    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "token_id"))
-    regrouped = looked_up.groupBy(key, *carry).agg(F.array_sort(F.collect_list(entry)).alias("_ids"))
-    return regrouped.select(key, *carry, F.transform("_ids", lambda x: x["token_id"]).alias(out))
+    def encoded(rows: pa.Table, known: pa.Table) -> pa.Table:
+        lists = one_array(rows[tokens])
+        found = pc.index_in(lists.flatten(), value_set=one_array(known["token"]))
+        ids = pc.fill_null(one_array(known["token_id"]).take(found), UNKNOWN_ID)
+        return rows.drop_columns(tokens).append_column(out, pa.ListArray.from_arrays(list_starts(lists), ids))
+
+    rows = df.select(key, *carry, tokens)
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != tokens]
+    return look_up(rows, key, tokens, vocabulary.select("token", "token_id"), encoded,
+                   ", ".join([*kept, f"`{out}` array<int>"]))
 
 
 def pad_sequences(df: DataFrame, ids: str = "ids", out: str = "padded", max_len: int = 200) -> DataFrame:

@@ -8,6 +8,7 @@ model that training saved and never refit it silently.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -29,7 +30,7 @@ MAX_LEN = 200
 STEPS = 20
 REG_GRID = [1e-4, 1e-3, 1e-2]
 # Bumped whenever features or model change, so older artifacts are not reused.
-ARTIFACT_VERSION = "features-v2"
+ARTIFACT_VERSION = "features-v3"
 
 
 class SentimentData:
@@ -42,6 +43,12 @@ class SentimentData:
         inputs = storage.input_fingerprint(spark, source_dir, ["review_raw", "stop_words", "word_vectors"])
         self.home = storage.job_dir(spark, "sentiment", source_dir, inputs, ARTIFACT_VERSION)
 
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table of these inputs: the saved one, built and saved first when there is none yet."""
+        if storage.read_current(self.spark, f"{self.home}/{name}") is None:
+            storage.publish(build(), f"{self.home}/{name}")
+        return storage.read_current(self.spark, f"{self.home}/{name}")
+
     @cached_property
     def reviews(self) -> DataFrame:
         return self.tables.reviews(["line_no", "stars", "text"])
@@ -60,19 +67,14 @@ class SentimentData:
 
     @cached_property
     def corpus_tokens(self) -> DataFrame:
-        """Corpus rows with stop-word-free tokens, checkpointed: the vocabulary, the
-        encoder and the lexicon all read them."""
-        return storage.materialize(self.clean_tokens(self.corpus))
+        """Stop-word-free tokens of the corpus, stored: the vocabulary and the encoder read them."""
+        return self.stored("tokens", lambda: self.clean_tokens(self.corpus).select(
+            "review_id", "line_no", "split", "label", "tokens"))
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        saved = storage.read_current(self.spark, f"{self.home}/vocabulary")
-        if saved is not None:
-            return saved
-        train = self.corpus_tokens.where(F.col("split") == "train")
-        vocab = T.build_vocabulary(train, "line_no")
-        storage.publish(vocab, f"{self.home}/vocabulary")
-        return storage.read_current(self.spark, f"{self.home}/vocabulary")
+        return self.stored("vocabulary", lambda: T.build_vocabulary(
+            self.corpus_tokens.where(F.col("split") == "train"), "line_no"))
 
     def encode(self, df_tokens: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
         vocab = self.vocabulary if vocabulary is None else vocabulary
@@ -87,6 +89,11 @@ class SentimentData:
     def text_vectors(self) -> DataFrame:
         return self.features(self.corpus_tokens)
 
+    @cached_property
+    def saved_vectors(self) -> DataFrame:
+        """The text vectors, stored: encoding runs once for all that train on them or score them."""
+        return self.stored("features", lambda: self.text_vectors)
+
     @cached_property
     def word_vectors(self) -> DataFrame:
         return T.latest_word_vectors(self.tables.raw("word_vectors"))
@@ -102,10 +109,10 @@ class SentimentData:
 
     @cached_property
     def pooled(self) -> DataFrame:
-        """Features of the whole corpus, checkpointed for the iterative fits."""
-        features = storage.materialize(M.pooled_features(self.text_vectors, self.embeddings, self.dim))
+        """Features of the whole corpus, stored for the iterative fits."""
+        features = self.stored("pooled", lambda: M.pooled_features(self.saved_vectors, self.embeddings, self.dim))
         # Iterative fits read these rows once per optimiser step; keep them cached
-        # (spilling to disk when large) on top of the reliable checkpoint.
+        # (spilling to disk when large) on top of the stored ones.
         return features.persist(StorageLevel.MEMORY_AND_DISK)
 
     def split_rows(self, split: str) -> DataFrame:
@@ -303,7 +310,7 @@ def predict_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def evaluate_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     data = SentimentData(spark, source_dir)
-    joined = data.predictions().join(data.text_vectors.select("review_id", "label"), "review_id")
+    joined = data.predictions().join(data.saved_vectors.select("review_id", "label"), "review_id")
     return S.evaluate(joined)
 
 
@@ -314,8 +321,9 @@ def holdout_slice_scoring(spark: SparkSession, source_dir: str, start: int = 100
     data = SentimentData(spark, source_dir)
     lines = N.row_slice(data.tables.raw("review_raw"), "line_no", start, stop, ["line_no"])
     chosen = data.corpus.join(lines, "line_no", "left_semi")
-    feats = M.pooled_features(data.features(data.clean_tokens(chosen), data.vocabulary),
-                              data.embeddings, data.dim)
+    tokens = storage.materialize(data.clean_tokens(chosen).select("review_id", "split", "label", "tokens"))
+    vectors = storage.materialize(data.features(tokens, data.vocabulary))
+    feats = M.pooled_features(vectors, data.embeddings, data.dim)
     return M.score(data.model(), feats, keep=("label",))
 
 
