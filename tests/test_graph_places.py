@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from revstar.operators import graph
 from revstar.operators.graph import user_influence
 from revstar.operators.places import nearby_competitors
 from revstar.plans import analytics as A
@@ -76,3 +77,10 @@ def test_neighbours_equal_all_pairs(spark, block):
         expected[a[0]] = (a[3], len(stars), sum(stars) / len(stars) if stars else None)
     assert sum(x[1] for x in expected.values()) > 100
     assert {r.business_id: tuple(r)[1:] for r in found.collect()} == expected
+
+
+def test_influence_rounds_carry_numbers_only(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda df, keep=graph.materialize: stored.append(df) or keep(df))
+    user_influence(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "user1_id string, user2_id string"))
+    assert stored and not [kind for df in stored for _, kind in df.dtypes if kind == "string"]
