@@ -8,10 +8,15 @@ becomes one oversized join or shuffle partition.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revstar.functions.columns import city_key
+from revstar.operators.ids import dense_index
+from revstar.operators.lookup import list_starts, look_up, one_array
 from revstar.schemas import FLAG_COLUMNS
 from revstar.sources.storage import materialize
 
@@ -453,17 +458,48 @@ def friend_recommendations(business: DataFrame, reviews: DataFrame, edges: DataF
     """For each user the ``k`` open businesses that most of their friends like (more than three
     stars) and that they haven't reviewed, numbered from 1; ties go to the smaller id.
 
-    Friends are those the user lists.  Each friend counts once per business.  The join
-    grows with the likes of each user's friends; adaptive execution splits it where one
-    friend is listed by very many users.
+    Friends are those the user lists.  Each friend counts once per business.  Users are dealt
+    into blocks, and a block gets the likes of a friend once, however many of its users list that
+    friend.  So pairs of user and liked business are counted where they arise and never move.
     """
-    friends = (edges.where("user1_id <> user2_id").distinct()
-               .select(F.col("user1_id").alias("user_id"), F.col("user2_id").alias("friend_id")))
-    likes = (reviews.where("stars > 3").select(F.col("user_id").alias("friend_id"), "business_id").distinct()
-             .join(business.where("is_open = 1").select("business_id"), "business_id", "left_semi"))
-    liked = friends.join(likes, "friend_id").groupBy("user_id", "business_id").agg(
-        F.count(F.lit(1)).alias("friends_liking"))
-    best = Window.partitionBy("user_id").orderBy(F.col("friends_liking").desc(), "business_id")
-    return (liked.join(reviews.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti")
-            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
-            .select("user_id", "position", "business_id", "friends_liking"))
+    numbered = dense_index(business.where("is_open = 1 AND business_id IS NOT NULL").select("business_id").distinct(),
+                           ["business_id"], "number")
+    rated = reviews.select("user_id", "business_id", "stars").join(numbered, "business_id").groupBy("user_id").agg(
+        F.collect_set("number").alias("reviewed"), F.collect_set(F.when(F.col("stars") > 3, F.col("number"))).alias("likes"))
+    rated = materialize(rated.where("user_id IS NOT NULL"))
+    friends = edges.where("user1_id <> user2_id").groupBy(F.col("user1_id").alias("user_id")).agg(
+        F.collect_set("user2_id").alias("friends"))
+    rows = materialize(friends.join(rated.select("user_id", "reviewed"), "user_id", "left").withColumn(
+        "reviewed", F.coalesce("reviewed", F.array().cast("array<bigint>"))))
+    likes = rated.where(F.size("likes") > 0).select(F.col("user_id").alias("friends"), "likes")
+
+    def best(users: pa.Table, known: pa.Table) -> pa.Table:
+        listed, liked, reviewed = one_array(users["friends"]), one_array(known["likes"]), one_array(users["reviewed"])
+        friend = pc.fill_null(pc.index_in(listed.flatten(), value_set=one_array(known["friends"])), -1).to_numpy(zero_copy_only=False)
+        likes_of = np.split(liked.flatten().to_numpy(zero_copy_only=False), list_starts(liked)[1:-1])
+        seen_by = np.split(reviewed.flatten().to_numpy(zero_copy_only=False), list_starts(reviewed)[1:-1])
+        found = []
+        for user, (mine, seen) in enumerate(zip(np.split(friend, list_starts(listed)[1:-1]), seen_by)):
+            mine = mine[mine >= 0]
+            if len(mine):
+                top, liking = most_frequent(np.concatenate([likes_of[f] for f in mine]), seen, k)
+                found.append((np.full(len(top), user), np.arange(1, len(top) + 1), top, liking))
+        who, position, number, liking = (np.concatenate(c) for c in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
+        return pa.table({"user_id": one_array(users["user_id"]).take(pa.array(who)), "position": pa.array(position, pa.int32()),
+                         "number": number, "friends_liking": liking})
+
+    found = look_up(rows, "user_id", "friends", likes, best, "user_id string, position int, number bigint, friends_liking bigint")
+    return found.join(numbered, "number").select("user_id", "position", "business_id", "friends_liking")
+
+
+def most_frequent(values: np.ndarray, without: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` most frequent values and how often each occurs, those in ``without`` left out; ties go to the smaller value."""
+    values, times = np.unique(values, return_counts=True)
+    if len(without):
+        new = ~np.isin(values, without)
+        values, times = values[new], times[new]
+    if len(values) > k:  # all that may be among the first k, so that few are sorted
+        often = times >= np.partition(times, -k)[-k]
+        values, times = values[often], times[often]
+    first = np.argsort(-times, kind="stable")[:k]
+    return values[first], times[first]

@@ -121,3 +121,22 @@ def test_friends_are_compared_from_the_one_with_fewer_reviews(spark):
     pairs = AO.friends_by_reviews(reviewers, edges)
     assert sorted(map(tuple, pairs.collect())) == sorted((f"u{i}", "hot") for i in range(100))
     assert reviewers.join(pairs, "user_id").count() == 100
+
+
+def test_likes_of_a_friend_listed_by_many_move_once_a_block(spark):
+    # Made-up data for the test: "hot" likes 300 businesses, and 400 users list it as their friend.
+    business = spark.createDataFrame([(f"b{i:03}", int(i != 2)) for i in range(300)], "business_id string, is_open int")
+    reviews = [(f"b{i:03}", "hot", 5) for i in range(300)] + [("b000", "u0", 1), ("b007", "u1", 4), ("b009", "u1", None)]
+    edges = [(f"u{i}", "hot") for i in range(400)] + [("u2", "u1"), ("u2", "u1"), ("u2", "u2"), ("u3", "silent")]
+    found = AO.friend_recommendations(business, spark.createDataFrame(reviews, "business_id string, user_id string, stars int"),
+                                      spark.createDataFrame(edges, "user1_id string, user2_id string"), k=3)
+    got = collections.defaultdict(list)
+    for r in sorted(found.collect(), key=lambda r: r.position):
+        got[r.user_id].append((r.business_id, r.friends_liking))
+    assert len(got) == 400
+    assert got["u0"] == [("b001", 1), ("b003", 1), ("b004", 1)]
+    assert got["u2"] == [("b007", 2), ("b000", 1), ("b001", 1)]
+    assert got["u3"] == got["u1"] == [("b000", 1), ("b001", 1), ("b003", 1)]
+    # pairs of user and liked business are counted inside the blocks, not by a shuffle that carries each of them
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Window" not in plan
