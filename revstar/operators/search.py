@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,6 +13,7 @@ from revstar.operators.text import tokenize
 
 MATCHES = 20
 KEYWORDS = 10
+REVIEWS_PER_TASK = 50_000
 
 
 @F.pandas_udf(StringType())
@@ -39,10 +40,20 @@ def word_index(reviews: DataFrame) -> DataFrame:
     Rows are sorted by word over all files, so that a search reads only the files, and the parts of them, that
     may hold its words.  A frequent word spreads over several files.
     """
-    words = tokenize(reviews).select("review_id", F.size("tokens").alias("length"), F.explode(plain_words("tokens")).alias("word"))
-    # a review's words lie in one row, so counting them moves each (review, word) once
-    counted = words.groupBy("word", "review_id", "length").agg(F.count(F.lit(1)).alias("times"))
-    return counted.repartitionByRange("word", "review_id").sortWithinPartitions("word", "review_id")
+    words = tokenize(reviews).select("review_id", F.size("tokens").alias("length"), F.sort_array(plain_words("tokens")).alias("words"))
+    # a review's words lie in one row, so they are counted there: where each run of equal words ends, and how long it is
+    positions = F.transform("words", lambda _, i: i + 1)
+    ends = words.withColumn("ends", F.filter(positions, lambda n: ~F.get("words", n - 1).eqNullSafe(F.get("words", n))))
+    runs = F.transform("ends", lambda end, i: F.struct(
+        F.get("words", end - 1).alias("word"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).cast("bigint").alias("times")))
+    counted = ends.select("review_id", "length", F.explode(runs).alias("run")).select("run.word", "review_id", "length", "run.times")
+    return counted.repartitionByRange(task_count(reviews.sparkSession, reviews.count()), "word", "review_id").sortWithinPartitions(
+        "word", "review_id")
+
+
+def task_count(spark: SparkSession, reviews: int) -> int:
+    """Tasks among which to deal the words of so many reviews, so that what one holds doesn't grow with their number."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-reviews // REVIEWS_PER_TASK))
 
 
 def index_totals(reviews: DataFrame) -> DataFrame:

@@ -153,3 +153,13 @@ def test_held_out_status_changes_no_probability(spark, sf001, scratch):
         closures.learn_closures(rows, f"{scratch}/{name}")
         found.append({r.business_id: r.probability for r in closures.score_closures(rows, f"{scratch}/{name}").collect()})
     assert found[0] == pytest.approx(found[1], abs=1e-9) and all(0 <= p <= 1 for p in found[0].values())
+
+
+def test_words_are_counted_within_their_review(spark):
+    # Made-up reviews for the test.
+    texts = {"r1": "so so good, SO good", "r2": "Café café", "r3": "", "r4": None}
+    index = word_index(spark.createDataFrame(list(texts.items()), "review_id string, text string"))
+    assert {(r.word, r.review_id): (r.times, r.length) for r in index.collect()} == {
+        ("so", "r1"): (3, 6), ("good", "r1"): (2, 6), (",", "r1"): (1, 6), ("cafe", "r2"): (2, 2)}
+    # no table of words fills the memory of a task that reads many reviews
+    assert "Aggregate" not in index._jdf.queryExecution().executedPlan().toString()
