@@ -88,10 +88,11 @@ def business_keywords(reviews: DataFrame, k: int = KEYWORDS) -> DataFrame:
     A word scores the number of the business's reviews that hold it, times the logarithm of the share of
     businesses whose reviews hold it, inverted.  Words with score 0 are left out; ties go by word.
     """
-    businesses = reviews.agg(F.count_distinct("business_id")).first()[0]
+    businesses, total = reviews.agg(F.count_distinct("business_id"), F.count(F.lit(1))).first()
     words = F.array_distinct(F.filter(F.transform("tokens", F.lower), lambda word: word.rlike(r"\p{L}")))
-    held = tokenize(reviews).select("business_id", F.explode(words).alias("word")).groupBy("business_id", "word").agg(
-        F.count(F.lit(1)).alias("reviews"))
+    # dealt out before they are counted: few reviews of a task share business and word, so counts there would only fill memory
+    held = tokenize(reviews).select("business_id", F.explode(words).alias("word")).repartition(
+        task_count(reviews.sparkSession, total), "business_id", "word").groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("reviews"))
     # counting through "reviews" keeps both readings of ``held`` alike, so Spark computes them once
     spread = held.groupBy("word").agg(F.count_if(F.col("reviews") > 0).alias("holding"))
     scored = held.join(spread, "word").withColumn(

@@ -11,7 +11,7 @@ import pytest
 
 from revstar.operators.attributes import attribute_details
 from revstar.operators.ratings import fair_ratings
-from revstar.operators.search import business_keywords, index_totals, search, word_index
+from revstar.operators.search import business_keywords, index_totals, search, task_count, word_index
 from revstar.operators import closures
 from revstar.plans import insights as I
 from revstar.plans.inputs import ReviewTables
@@ -163,3 +163,12 @@ def test_words_are_counted_within_their_review(spark):
         ("so", "r1"): (3, 6), ("good", "r1"): (2, 6), (",", "r1"): (1, 6), ("cafe", "r2"): (2, 2)}
     # no table of words fills the memory of a task that reads many reviews
     assert "Aggregate" not in index._jdf.queryExecution().executedPlan().toString()
+
+
+def test_words_of_businesses_are_dealt_out_before_they_are_counted(spark):
+    assert task_count(spark, 10) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert task_count(spark, 50_000_001) == 1001  # more reviews give more tasks, not larger ones
+    # Made-up reviews for the test.
+    reviews = spark.createDataFrame([("r1", "a", "soup soup"), ("r2", "b", "cake")], "review_id string, business_id string, text string")
+    plan = business_keywords(reviews)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(business_id" in plan and "REPARTITION_BY_NUM" in plan
