@@ -47,15 +47,17 @@ def build_vocabulary(df: DataFrame, order_by: str, tokens: str = "tokens") -> Da
     by first appearance (rows in ``order_by`` order, tokens in position order).
 
     Each token's first position is one hash aggregate (frequent tokens combine
-    map-side); the dense numbering avoids a global window.
+    map-side, and a task keeps one entry per token); the dense numbering avoids a global
+    window.  ``order_by`` holds whole numbers.
     """
+    # row and place in one number: a hash aggregate can't hold a struct, and Spark would sort all tokens instead
+    row = F.col(order_by).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)")
     first = (
-        df.select(order_by, F.posexplode(tokens).alias("pos", "token"))
-        .groupBy("token").agg(F.min(F.struct(order_by, "pos")).alias("first"))
+        df.select(row.alias("row"), F.posexplode(F.array_distinct(tokens)).alias("pos", "token"))
+        .groupBy("token").agg(F.min(F.col("row") + F.col("pos")).alias("first"))
         .where(~F.col("token").isin([r[0] for r in RESERVED]))
-        .select("token", F.col("first")[order_by].alias("o"), F.col("first.pos").alias("p"))
     )
-    numbered = dense_index(first, ["o", "p"], "token_id", start=len(RESERVED))
+    numbered = dense_index(first, ["first"], "token_id", start=len(RESERVED))
     return reserved_vocabulary(df.sparkSession).unionByName(numbered.select("token", F.col("token_id").cast("int").alias("token_id")))
 
 

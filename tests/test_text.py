@@ -1,4 +1,5 @@
 from revstar.operators import text as T
+from revstar.operators.ids import dense_index
 
 
 def _tokens(spark, text):
@@ -31,3 +32,13 @@ def test_reserved_names_keep_reserved_ids(spark):
     df = spark.createDataFrame([(1, ["__UNK__", "a"]), (2, ["b", "a"])], "line_no long, tokens array<string>")
     vocab = dict(T.build_vocabulary(df, "line_no").select("token", "token_id").collect())
     assert vocab == {"__PAD__": 0, "__</e>__": 1, "__UNK__": 2, "a": 3, "b": 4}
+
+
+def test_vocabulary_follows_rows_then_places(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(T, "dense_index", lambda df, *a, **k: plans.append(df) or dense_index(df, *a, **k))
+    df = spark.createDataFrame([(1 << 40, ["d", "a"]), (7, ["b", "b", "c", "a"]), (9, [])], "line_no long, tokens array<string>")
+    vocab = dict(T.build_vocabulary(df, "line_no").where("token_id > 2").collect())
+    assert vocab == {"b": 3, "c": 4, "a": 5, "d": 6}
+    # tokens are never sorted, which would take memory or disk for each of them
+    assert "Sort" not in plans[0]._jdf.queryExecution().executedPlan().toString()
