@@ -68,10 +68,13 @@ def _words(text: Column) -> Column:
     """White-space separated words, outer ASCII punctuation stripped unless that leaves
     two characters or fewer (so emoticons survive); one-character words dropped.  Curly
     apostrophes count as straight ones."""
-    raw = F.split(F.translate(F.coalesce(text, F.lit("")), "\u2019", "'"), r"\s+")
-    stripped = F.transform(raw, lambda w: F.regexp_replace(w, _EDGE_PUNCT, ""))
-    kept = F.zip_with(raw, stripped, lambda w, s: F.when(F.length(s) <= 2, w).otherwise(s))
-    return F.filter(kept, lambda w: F.length(w) > 1)
+    raw = F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\u2019"), F.lit("'")), r"\s+")
+
+    def bare(word):
+        stripped = F.regexp_replace(word, _EDGE_PUNCT, "")
+        return F.when(F.length(stripped) <= 2, word).otherwise(stripped)
+
+    return F.filter(F.transform(raw, bare), lambda w: F.length(w) > 1)
 
 
 def _emphasis(text: Column) -> Column:

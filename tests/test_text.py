@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from revstar.operators import sentiment as S
 from revstar.operators import text as T
 from revstar.operators.ids import dense_index
 
@@ -42,3 +45,10 @@ def test_vocabulary_follows_rows_then_places(spark, monkeypatch):
     assert vocab == {"b": 3, "c": 4, "a": 5, "d": 6}
     # tokens are never sorted, which would take memory or disk for each of them
     assert "Sort" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lexicon_words_keep_emoticons_and_cut_each_text_once(spark):
+    # Made-up text for the test.
+    df = spark.createDataFrame([("“It isn’t (good)!! :) a",), (None,)], "text string").select(S._words(F.col("text")).alias("w"))
+    assert [r.w for r in df.collect()] == [["“It", "isn't", "good", ":)"], []]
+    assert df._jdf.queryExecution().executedPlan().toString().count("split(") == 1
