@@ -22,15 +22,17 @@ def look_up(rows: DataFrame, unique: str, keys: str, entries: DataFrame, answer:
     """What ``answer(rows, entries)`` makes of each block's rows and of the entries that their lists name.
 
     ``keys`` names the column of lists, and the first column of ``entries`` their keys.  ``rows`` are read
-    three times, so they should be stored; the column ``unique`` deals them into blocks.
+    three times, so they should be stored; the column ``unique`` deals them into blocks.  Blocks use the hash by
+    which Spark deals out rows.  So tables stored after a shuffle by ``unique``, or by this function, hold a block's
+    rows side by side, and its repeated keys are dropped before anything moves.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(partitions, -(-rows.count() // BLOCK_ROWS))
+    blocks = partitions * max(1, -(-rows.count() // (BLOCK_ROWS * partitions)))
     key = entries.columns[0]
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(unique), F.lit(blocks)).cast("int"))
-    # dealt out first, so that a block's repeated keys are dropped before they move
-    asked = dealt.select(F.col("block").alias("asking"), F.array_distinct(keys).alias(key)).repartition("asking").select(
-        "asking", F.explode(key).alias(key)).distinct()
+    dealt = rows.withColumn("block", F.pmod(F.hash(unique), F.lit(blocks)))
+    asked = dealt.select(F.col("block").alias("asking"), F.explode(keys).alias(key)).distinct()
+    if blocks > partitions:  # more rows give more tasks, not larger ones
+        dealt = dealt.repartition(blocks, "block")
     return dealt.groupBy("block").cogroup(asked.join(entries, key).groupBy("asking")).applyInArrow(
         lambda left, right: answer(left.drop_columns("block"), right), schema)
 
