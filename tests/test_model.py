@@ -67,6 +67,16 @@ def test_error_report_has_six_rows_matching_breakdowns(spark, sf001):
         assert report[("model", outcome)][0] == value[0]
 
 
+def test_comparison_moves_the_texts_once(spark, sf001, data):
+    compared = S.compare_predictions(spark, sf001)
+    rows = {r.review_id: r for r in compared.collect()}
+    plan = compared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    labels = {r.review_id: r.lexicon_binary for r in S.lexicon_label(spark, sf001).collect()}
+    assert set(rows) == {r.review_id for r in data.corpus.where("split = 'test'").collect()}
+    assert all(r.lexicon_binary == labels[key] for key, r in rows.items())
+
+
 def test_the_better_of_two_classifiers_is_kept(spark, sf001, data):
     rows = {(r.model, r.split): r for r in S.compare_classifiers(spark, sf001).collect()}
     assert len(rows) == 6 and all(r.accuracy >= 0.80 for r in rows.values())
